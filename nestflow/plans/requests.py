@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.operators import aggregates as A
@@ -24,3 +24,86 @@ def key_value_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invert_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each latest-requested name with the clients whose latest request asked for it."""
     return A.invert_index(key_value_table(spark, tables_dir), "client_id", "last_name", "client_ids")
+
+
+def _known_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct exact spellings that ``name_index`` would hold."""
+    from nestflow.operators import credits as C
+    from nestflow.sources.tables import read_credits
+
+    edges = C.credit_edges(read_credits(spark, tables_dir))
+    return (
+        edges.where(F.col("person_id").isNotNull() & F.col("person_name").isNotNull())
+        .select("person_name")
+        .distinct()
+    )
+
+
+def unmatched_name_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose name is null or matches no credited spelling exactly."""
+    req = read_name_requests(spark, tables_dir)
+    known = _known_names(spark, tables_dir)
+    return req.join(known, "person_name", "left_anti").select("request_id", "person_name")
+
+
+def _utc_day(ts):
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def daily_lookup_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: requests, requests whose name matches a credited spelling, and their share."""
+    req = read_name_requests(spark, tables_dir)
+    known = _known_names(spark, tables_dir).withColumn("hit", F.lit(1))
+    flagged = req.join(known, "person_name", "left").select(
+        _utc_day(F.col("requested_at")).alias("day"), F.coalesce("hit", F.lit(0)).alias("hit")
+    )
+    return (
+        flagged.groupBy("day")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("hit").cast("long").alias("matched"))
+        .withColumn("hit_rate", F.col("matched") / F.col("requests"))
+    )
+
+
+def client_top_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's most requested non-null name (ties to the smallest name)."""
+    req = read_name_requests(spark, tables_dir).where(F.col("person_name").isNotNull())
+    counts = req.groupBy("client_id", "person_name").agg(F.count(F.lit(1)).alias("requests"))
+    best = F.min_by(F.struct("person_name", "requests"), F.struct(-F.col("requests"), F.col("person_name")))
+    return counts.groupBy("client_id").agg(best.alias("b")).select(
+        "client_id", F.col("b.person_name").alias("top_name"), F.col("b.requests").alias("requests")
+    )
+
+
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+
+
+def request_sessions(spark: SparkSession, tables_dir: str, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Each client's requests cut into sessions where no two neighbours are more than 30 minutes apart."""
+    req = read_name_requests(spark, tables_dir)
+    w = Window.partitionBy("client_id").orderBy("requested_at", "request_id")
+    t = F.unix_micros("requested_at")
+    starts = F.coalesce((t - F.lag(t).over(w) > F.lit(gap_micros)).cast("int"), F.lit(1))
+    numbered = req.withColumn("starts", starts).withColumn(
+        "session", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy("client_id", "session").agg(
+        F.min("requested_at").alias("session_start"),
+        F.max("requested_at").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.countDistinct("person_name").alias("names"),
+    ).drop("session")
+
+
+def frequent_requested_names(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Names asked for by at least ``share`` of all requests (null names count in the total).
+
+    Counts are exact: the per-name count is partially aggregated in every task,
+    so even a name asked for by a third of all requests costs one small record
+    per task in the shuffle.  Only the total request count reaches the driver.
+    """
+    req = read_name_requests(spark, tables_dir)
+    total = req.count()
+    counts = req.where(F.col("person_name").isNotNull()).groupBy("person_name").agg(
+        F.count(F.lit(1)).cast("double").alias("requests")
+    )
+    return counts.where(F.col("requests") >= F.lit(share * total))

@@ -10,9 +10,8 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
-from literal_reader import _BARE, _VALUE_END, people, read_cell, repair
+from literal_reader import _VALUE_END, people, person_id, person_name, read_cell, repair
 
-_WORD = r"[^\W]"
 
 
 def load(tables_dir, name):
@@ -140,3 +139,27 @@ def lookup(names, idx, movies):
         for pid in idx.get(name, []):
             out.append((name, pid, movies[pid]))
     return out
+
+
+def cells(credits):
+    """Per row: (row, cast dicts or None, crew dicts or None)."""
+    return [(r, read_cell(r["cast"]), read_cell(r["crew"])) for r in credits]
+
+
+def dicts(cell):
+    return [d for d in cell if d is not None]
+
+
+def text_or_none(v):
+    return v if isinstance(v, str) else None
+
+
+def raw_id(d):
+    if "id" not in d or d["id"] is None:
+        return None
+    v = d["id"]
+    return v if isinstance(v, str) else str(v)
+
+
+def null_low(v):
+    return (v is not None, v if v is not None else "")
