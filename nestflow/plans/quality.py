@@ -167,3 +167,31 @@ def namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return idx.where(F.size("person_ids") >= 2).select(
         "person_name", "person_ids", F.size("person_ids").cast("long").alias("ids")
     )
+
+
+# Reference SQL (DuckDB, over a view named credits) for the row-level reports.
+REPEATED_ROWS_SQL = """
+SELECT movie_id, src_file, dumped_at, landed_at, count(*) AS copies
+FROM credits
+GROUP BY movie_id, "cast", crew, src_file, dumped_at, landed_at
+HAVING count(*) >= 2
+"""
+
+LATEST_RECORDS_SQL = """
+SELECT movie_id, "cast", crew, src_file, dumped_at, landed_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY movie_id
+    ORDER BY dumped_at DESC, landed_at DESC, "cast" DESC NULLS LAST, crew DESC NULLS LAST, src_file DESC
+  ) AS rn
+  FROM credits
+)
+WHERE rn = 1
+"""
+
+LATE_ROWS_SQL = """
+SELECT movie_id, src_file, dumped_at, landed_at,
+       (epoch_us(landed_at) - epoch_us(dumped_at)) / 3600000000.0 AS lag_hours
+FROM credits
+WHERE epoch_us(landed_at) - epoch_us(dumped_at) > CAST(86400000000 AS BIGINT)
+"""

@@ -107,3 +107,67 @@ def frequent_requested_names(spark: SparkSession, tables_dir: str, share: float
         F.count(F.lit(1)).cast("double").alias("requests")
     )
     return counts.where(F.col("requests") >= F.lit(share * total))
+
+
+# Reference SQL (DuckDB, over a view named name_requests) for the request reports.
+CLIENT_NAME_SETS_SQL = """
+SELECT client_id,
+       coalesce(list_sort(list(DISTINCT person_name) FILTER (WHERE person_name IS NOT NULL)), []) AS names
+FROM name_requests
+GROUP BY client_id
+"""
+
+CLIENT_LATEST_NAME_SQL = """
+SELECT client_id, person_name AS last_name
+FROM (
+  SELECT client_id, person_name,
+         row_number() OVER (PARTITION BY client_id ORDER BY requested_at DESC, request_id DESC) AS rn
+  FROM name_requests
+)
+WHERE rn = 1
+"""
+
+LATEST_NAME_CLIENTS_SQL = """
+SELECT last_name, list_sort(list(DISTINCT client_id)) AS client_ids
+FROM (""" + CLIENT_LATEST_NAME_SQL + """)
+WHERE last_name IS NOT NULL
+GROUP BY last_name
+"""
+
+CLIENT_TOP_NAMES_SQL = """
+SELECT client_id, person_name AS top_name, n AS requests
+FROM (
+  SELECT client_id, person_name, n,
+         row_number() OVER (PARTITION BY client_id ORDER BY n DESC, person_name) AS rn
+  FROM (
+    SELECT client_id, person_name, count(*) AS n
+    FROM name_requests WHERE person_name IS NOT NULL
+    GROUP BY client_id, person_name
+  )
+)
+WHERE rn = 1
+"""
+
+REQUEST_SESSIONS_SQL = """
+WITH ordered AS (
+  SELECT *, CASE WHEN requested_at - lag(requested_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM name_requests
+  WINDOW w AS (PARTITION BY client_id ORDER BY requested_at, request_id)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY client_id ORDER BY requested_at, request_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM ordered
+)
+SELECT client_id, min(requested_at) AS session_start, max(requested_at) AS session_end,
+       count(*) AS requests, count(DISTINCT person_name) AS names
+FROM numbered
+GROUP BY client_id, session
+"""
+
+FREQUENT_NAMES_SQL = """
+SELECT person_name, CAST(count(*) AS DOUBLE) AS requests
+FROM name_requests
+WHERE person_name IS NOT NULL
+GROUP BY person_name
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM name_requests)
+"""
