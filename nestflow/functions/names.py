@@ -13,15 +13,21 @@ to the number of rows.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
+# Ship this module's code with the UDF itself, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def normal_form(name: str | None) -> str | None:
     """The normal form of one name (see the module docstring)."""
     if name is None:

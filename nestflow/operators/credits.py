@@ -78,6 +78,19 @@ def parsed_credits(
     )
 
 
+def keep_where(df: DataFrame, predicate: Column, columns: Sequence[Column | str]) -> DataFrame:
+    """Rows of ``df`` where ``predicate`` holds, projected to ``columns``.
+
+    Written as a generator that emits zero or one row per input row.  A plain
+    filter on columns computed by an expensive expression (such as the cell
+    parse) would be pushed below that projection, and the optimizer would then
+    evaluate the expression once for the filter and again for the output.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    one = F.when(predicate, F.array(F.struct(*cols)))
+    return df.select(F.explode(one).alias("__kept")).select("__kept.*")
+
+
 def edges_from_parsed(parsed: DataFrame, keep: Sequence[str] = ("movie_id",), lenient: bool = False) -> DataFrame:
     """Person-movie edges from ``parsed_credits`` output (see ``credit_edges``)."""
     sides = [F.col("cast_people"), F.col("crew_people")]

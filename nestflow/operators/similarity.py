@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestflow.session import cut_lineage
+
 _EPS = 1e-9
 
 
@@ -45,7 +47,7 @@ def _verify(cands: DataFrame, sets: DataFrame, item: str, threshold: float) -> D
 
 def jaccard_pairs(pairs: DataFrame, item: str, element: str, threshold: float, min_size: int = 1) -> DataFrame:
     """Exact ``(item_a, item_b, jaccard)`` with ``item_a < item_b`` and Jaccard at least ``threshold``."""
-    sets = item_sets(pairs, item, element, min_size)
+    sets = cut_lineage(item_sets(pairs, item, element, min_size))
     flat = sets.select(item, "n", F.explode("elems").alias(element))
     freq = flat.groupBy(element).agg(F.count(F.lit(1)).alias("freq"))
     ranked = flat.join(freq, element)
@@ -93,7 +95,7 @@ def jaccard_pairs_minhash(
     reported pair is verified, so none falls below ``threshold`` and the
     reported Jaccard is exact.
     """
-    sets = item_sets(pairs, item, element, min_size)
+    sets = cut_lineage(item_sets(pairs, item, element, min_size))
     sig = sets.select(item, minhash_signature(F.col("elems"), bands * rows_per_band, seed).alias("sig"))
     banded = sig.select(
         item,

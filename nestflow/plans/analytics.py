@@ -51,19 +51,22 @@ def top_people_by_movies(spark: SparkSession, tables_dir: str, k: int = 100) ->
 def movie_credit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each movie's latest version: distinct cast, crew and both, and all crew credits."""
     latest = latest_records(read_credits(spark, tables_dir).select("movie_id", "cast", "crew", "src_file", "dumped_at", "landed_at"))
-    parsed = C.parsed_credits(latest, spread=False).where(
-        F.col("cast_people").isNotNull() & F.col("crew_people").isNotNull()
-    )
+    parsed = C.parsed_credits(latest, spread=False)
+    readable = F.col("cast_people").isNotNull() & F.col("crew_people").isNotNull()
 
     def ids(col: str):
         return F.array_distinct(F.filter(F.transform(col, lambda p: p["id"]), lambda i: i.isNotNull()))
 
-    return parsed.select(
-        "movie_id",
-        F.size(ids("cast_people")).cast("long").alias("cast_people"),
-        F.size(ids("crew_people")).cast("long").alias("crew_people"),
-        F.size(F.array_intersect(ids("cast_people"), ids("crew_people"))).cast("long").alias("both"),
-        F.size(F.filter("crew_people", lambda p: p.isNotNull())).cast("long").alias("crew_credits"),
+    return C.keep_where(
+        parsed,
+        readable,
+        [
+            "movie_id",
+            F.size(ids("cast_people")).cast("long").alias("cast_people"),
+            F.size(ids("crew_people")).cast("long").alias("crew_people"),
+            F.size(F.array_intersect(ids("cast_people"), ids("crew_people"))).cast("long").alias("both"),
+            F.size(F.filter("crew_people", lambda p: p.isNotNull())).cast("long").alias("crew_credits"),
+        ],
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.operators import credits as C
+from nestflow.operators.joins import join_split_hot
 from nestflow.session import cut_lineage, scratch_path
 from nestflow.sources.tables import read_credits, read_name_requests
 
@@ -53,13 +54,15 @@ def lookup_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_name_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer each logged request (not just each name) with matching ids and their movies.
 
-    The answers are computed once per distinct name and then joined back to the
-    requests; a name asked for by a large share of requests is a skewed join key,
-    which adaptive execution splits across tasks.
+    Answers are computed once per distinct name and joined back to the
+    requests.  A name asked for by a large share of all requests is a hot join
+    key; it is split off and joined by broadcast or salting (see
+    ``operators.joins``), so no single task receives its requests.
     """
     requests = read_name_requests(spark, tables_dir)
     answers = C.lookup_by_profiles(requests, person_profiles(spark, tables_dir))
-    return requests.select("request_id", "person_name").join(answers, "person_name").select(
+    asked = requests.select("request_id", "person_name").where(F.col("person_name").isNotNull())
+    return join_split_hot(asked, answers, "person_name").select(
         "request_id", "person_name", "person_id", "movie_ids"
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nestflow.functions.names import name_key, name_tokens
 from nestflow.operators import credits as C
+from nestflow.session import cut_lineage
 from nestflow.sources.tables import read_credits, read_name_requests
 
 
@@ -18,8 +19,7 @@ def spelling_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("person_id", "person_name")
         .distinct()
     )
-    names = spellings.select("person_name").distinct().withColumn("key", name_key("person_name"))
-    return spellings.join(names, "person_name").select("person_id", "key")
+    return spellings.select("person_id", name_key("person_name").alias("key"))
 
 
 def request_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def near_keys(queries: DataFrame, targets: DataFrame, max_edits: int = 2) -> Dat
 
 def fuzzy_name_lookup(spark: SparkSession, tables_dir: str, max_edits: int = 2, min_length: int = 5) -> DataFrame:
     """Close spellings (within two edits) for requests that match nobody even after normalizing."""
-    spell = spelling_keys(spark, tables_dir).distinct()
+    spell = cut_lineage(spelling_keys(spark, tables_dir).distinct())
     req = request_keys(spark, tables_dir)
     matched = req.join(spell.where(F.col("key") != ""), "key", "left_semi")
     misses = req.join(matched.select("request_id"), "request_id", "left_anti").where(F.length("key") >= min_length)

@@ -63,8 +63,10 @@ def readability(credits: DataFrame, keep=("movie_id", "src_file", "landed_at"))
 
 def quarantine_unreadable_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the index build drops because cast or crew cannot be read."""
-    flags = readability(read_credits(spark, tables_dir))
-    return flags.where(~(F.col("cast_ok") & F.col("crew_ok")))
+    keep = ("movie_id", "src_file", "landed_at")
+    parsed = C.parsed_credits(read_credits(spark, tables_dir), keep=keep)
+    cast_ok, crew_ok = F.col("cast_people").isNotNull(), F.col("crew_people").isNotNull()
+    return C.keep_where(parsed, ~(cast_ok & crew_ok), [*keep, cast_ok.alias("cast_ok"), crew_ok.alias("crew_ok")])
 
 
 def credit_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

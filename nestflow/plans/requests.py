@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.operators import aggregates as A
-from nestflow.sources.tables import read_name_requests
+from nestflow.operators import credits as C
+from nestflow.sources.tables import read_credits, read_name_requests
 
 
 def group_to_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,9 +29,6 @@ def invert_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _known_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct exact spellings that ``name_index`` would hold."""
-    from nestflow.operators import credits as C
-    from nestflow.sources.tables import read_credits
-
     edges = C.credit_edges(read_credits(spark, tables_dir))
     return (
         edges.where(F.col("person_id").isNotNull() & F.col("person_name").isNotNull())
@@ -75,23 +73,52 @@ def client_top_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+BUCKET_MICROS = 3600 * 1_000_000
+
+
+def sessionize(
+    df: DataFrame, key: str, ts: str, tie: str, gap_micros: int = SESSION_GAP_MICROS,
+    bucket_micros: int = BUCKET_MICROS,
+) -> DataFrame:
+    """Add ``session_start``: the time of the first row of each row's session.
+
+    Within one ``key``, rows ordered by ``ts`` (then ``tie``) start a new session
+    when more than ``gap_micros`` after the previous row.  Windows never span a
+    whole key: rows are windowed per (key, time bucket), and the first row of a
+    bucket looks back through a per-key table with one row per bucket, so a key
+    holding a large share of all rows is still spread over many tasks.
+    """
+    t = F.unix_micros(ts)
+    b = df.withColumn("_t", t).withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_micros)))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy("_t", tie)
+    b = b.withColumn("_prev", F.lag("_t").over(in_bucket))
+    per_bucket = b.groupBy(key, "_bucket").agg(F.max("_t").alias("_last"))
+    across = Window.partitionBy(key).orderBy("_bucket")
+    per_bucket = per_bucket.withColumn("_before", F.lag("_last").over(across))
+    b = b.join(per_bucket.select(key, "_bucket", "_before"), [key, "_bucket"])
+    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    b = b.withColumn("_starts", prev.isNull() | (F.col("_t") - prev > F.lit(gap_micros)))
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_start_here", F.max(F.when(F.col("_starts"), F.col("_t"))).over(upto))
+    firsts = b.groupBy(key, "_bucket").agg(F.max(F.when(F.col("_starts"), F.col("_t"))).alias("_last_start"))
+    carried = F.last("_last_start", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
+    firsts = firsts.withColumn("_carried", carried)
+    b = b.join(firsts.select(key, "_bucket", "_carried"), [key, "_bucket"])
+    start = F.coalesce(F.col("_start_here"), F.col("_carried"))
+    return b.withColumn("session_start", F.timestamp_micros(start)).drop(
+        "_t", "_bucket", "_prev", "_before", "_starts", "_start_here", "_carried"
+    )
 
 
 def request_sessions(spark: SparkSession, tables_dir: str, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Each client's requests cut into sessions where no two neighbours are more than 30 minutes apart."""
     req = read_name_requests(spark, tables_dir)
-    w = Window.partitionBy("client_id").orderBy("requested_at", "request_id")
-    t = F.unix_micros("requested_at")
-    starts = F.coalesce((t - F.lag(t).over(w) > F.lit(gap_micros)).cast("int"), F.lit(1))
-    numbered = req.withColumn("starts", starts).withColumn(
-        "session", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return numbered.groupBy("client_id", "session").agg(
-        F.min("requested_at").alias("session_start"),
+    sessions = sessionize(req, "client_id", "requested_at", "request_id", gap_micros)
+    return sessions.groupBy("client_id", "session_start").agg(
         F.max("requested_at").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("person_name").alias("names"),
-    ).drop("session")
+    ).select("client_id", "session_start", "session_end", "requests", "names")
 
 
 def frequent_requested_names(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:

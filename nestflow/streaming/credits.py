@@ -16,29 +16,30 @@ KEEP = ("movie_id", "src_file", "landed_at")
 def stream_credit_edges(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append person-movie edges as credits arrive; unreadable rows go to a quarantine table.
 
-    Each micro-batch is parsed once and written twice: edges to ``<out>/edges``
-    and rows with an unreadable cell to ``<out>/quarantine``, both keyed by
-    batch id.  The checkpoint at ``<out>/_checkpoint`` records progress, so a
-    restart resumes after the last committed batch and a replayed batch
-    overwrites its own output.  Returns the edge table.
+    Each micro-batch is spread over the cores, parsed once and written twice:
+    edges to ``<out>/edges`` and rows with an unreadable cell to
+    ``<out>/quarantine``, both keyed by batch id.  The checkpoint at
+    ``<out>/_checkpoint`` records progress, so a restart resumes after the last
+    committed batch and a replayed batch overwrites its own output.  Returns
+    the edge table.
     """
     out = out_dir or scratch_path(spark, "stream-edges")
-    parsed = C.parsed_credits(read_stream(spark, tables_dir, "credits", CREDITS_SCHEMA), keep=KEEP, spread=False)
+    raw = read_stream(spark, tables_dir, "credits", CREDITS_SCHEMA).select(*KEEP, "cast", "crew")
     edges_sink, quarantine_sink = batch_writer(f"{out}/edges"), batch_writer(f"{out}/quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        parsed = C.parsed_credits(batch, keep=KEEP).persist()
         ok = F.col("cast_people").isNotNull() & F.col("crew_people").isNotNull()
-        edges_sink(C.edges_from_parsed(batch.where(ok), keep=("movie_id",)), batch_id)
+        edges_sink(C.edges_from_parsed(parsed.where(ok), keep=("movie_id",)), batch_id)
         quarantine_sink(
-            batch.where(~ok).select(
+            parsed.where(~ok).select(
                 *KEEP, F.col("cast_people").isNotNull().alias("cast_ok"), F.col("crew_people").isNotNull().alias("crew_ok")
             ),
             batch_id,
         )
-        batch.unpersist()
+        parsed.unpersist()
 
-    run_available(parsed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
+    run_available(raw.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/edges").select("movie_id", "person_id", "person_name")
 
 
