@@ -55,12 +55,14 @@ def answer_name_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer each logged request (not just each name) with matching ids and their movies.
 
     Answers are computed once per distinct name and joined back to the
-    requests.  A name asked for by a large share of all requests is a hot join
-    key; it is split off and joined by broadcast or salting (see
-    ``operators.joins``), so no single task receives its requests.
+    requests.  The answers (one row per requested name and person) are stored
+    once, since both halves of the join read them.  A name asked for by a large
+    share of all requests is a hot join key; it is split off and joined by
+    broadcast or salting (see ``operators.joins``), so no single task receives
+    its requests.
     """
     requests = read_name_requests(spark, tables_dir)
-    answers = C.lookup_by_profiles(requests, person_profiles(spark, tables_dir))
+    answers = cut_lineage(C.lookup_by_profiles(requests, person_profiles(spark, tables_dir)))
     asked = requests.select("request_id", "person_name").where(F.col("person_name").isNotNull())
     return join_split_hot(asked, answers, "person_name").select(
         "request_id", "person_name", "person_id", "movie_ids"
