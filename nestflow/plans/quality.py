@@ -171,7 +171,7 @@ def namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over a view named credits) for the row-level reports.
+# Cross-check SQL (DuckDB, over a view named credits) for the row-level reports.
 REPEATED_ROWS_SQL = """
 SELECT movie_id, src_file, dumped_at, landed_at, count(*) AS copies
 FROM credits

@@ -136,7 +136,7 @@ def frequent_requested_names(spark: SparkSession, tables_dir: str, share: float
     return counts.where(F.col("requests") >= F.lit(share * total))
 
 
-# Reference SQL (DuckDB, over a view named name_requests) for the request reports.
+# Cross-check SQL (DuckDB, over a view named name_requests) for the request reports.
 CLIENT_NAME_SETS_SQL = """
 SELECT client_id,
        coalesce(list_sort(list(DISTINCT person_name) FILTER (WHERE person_name IS NOT NULL)), []) AS names
