@@ -55,8 +55,13 @@ def spread_for_parse(df: DataFrame) -> DataFrame:
     scan with fewer splits than the cluster has cores (one big row group, a
     handful of files) is redistributed round-robin first.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (remote clients) keep the scan's own splits.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 

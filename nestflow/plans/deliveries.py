@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.operators import credits as C
-from nestflow.plans.files import file_profiles
+from nestflow.plans.files import profiles_from_layouts
 from nestflow.session import scratch_path
-from nestflow.sources.csv_text import credit_records
+from nestflow.sources.csv_text import CREDIT_COLUMNS, file_layouts, records_from_layouts
 from nestflow.sources.tables import read_credit_files, read_credits
 
 VERSION_COLUMNS = ["movie_id", "cast", "crew", "version_at"]
@@ -63,9 +63,9 @@ def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
     separator is whichever of comma or semicolon comes first in its header.
     """
     spark = files.sparkSession
-    records = credit_records(files, sep=None)
-    records.write.mode("errorifexists").parquet(f"{out_dir}/records")
-    prof = file_profiles(files)
+    laid = file_layouts(files, sep=None).persist()
+    records_from_layouts(laid, CREDIT_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/records")
+    prof = profiles_from_layouts(laid)
     header_ok = F.array_contains("columns", "cast") & F.array_contains("columns", "crew") & F.array_contains(
         "columns", "id"
     )
@@ -73,6 +73,7 @@ def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
     cut = prof.where(F.col("cut_off")).select("path", F.lit("incomplete final record").alias("reason"))
     bad_header.unionByName(cut).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     prof.select("path", "records").write.mode("errorifexists").parquet(f"{out_dir}/file_counts")
+    laid.unpersist()
     return spark.read.parquet(f"{out_dir}/records")
 
 
