@@ -99,6 +99,16 @@ def lookup_from_indexes(spark: SparkSession, index_dir: str, names: DataFrame) -
     return C.lookup_people(names, idx, movies)
 
 
+def serve_name_requests(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The serving path: build the indexes once, then answer requested names from the written tables only.
+
+    Same rows as ``lookup_people``; the credits are not read again for the answers.
+    """
+    out = index_dir or scratch_path(spark, "served-indexes")
+    build_person_indexes(spark, tables_dir, out)
+    return lookup_from_indexes(spark, out, read_name_requests(spark, tables_dir))
+
+
 def movie_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward index from each movie to the sorted ids of everyone credited in it."""
     edges = credit_edges(spark, tables_dir)

@@ -141,3 +141,10 @@ def test_parsed_cells_match_plain_python(spark, tables_dir, credits):
         for i, p in enumerate(a)
     ]
     assert norm([tuple(r) for r in exploded]) == norm(want_e)
+
+
+def test_serving_from_written_indexes(spark, tables_dir, tmp_path):
+    served = indexes.serve_name_requests(spark, tables_dir, str(tmp_path / "served"))
+    direct = indexes.lookup_people(spark, tables_dir)
+    key = lambda r: (r.person_name, r.person_id, tuple(r.movie_ids))
+    assert sorted(map(key, served.collect())) == sorted(map(key, direct.collect()))
