@@ -205,6 +205,19 @@ def lookup_by_profiles(names: DataFrame, profiles: DataFrame) -> DataFrame:
     return invert_profiles(profiles).join(wanted, "person_name").select("person_name", "person_id", "movie_ids")
 
 
+def lookup_literal_names(profiles: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``lookup_people`` for a short list of literal names: a filter instead of a join.
+
+    The filter sits right after the spellings are exploded, so no other
+    spelling reaches a shuffle.  For a large or growing list, put the names in a
+    table and use ``lookup_by_profiles``.
+    """
+    wanted = sorted({n for n in names if n is not None})
+    return invert_profiles(profiles).where(F.col("person_name").isin(wanted)).select(
+        "person_name", "person_id", "movie_ids"
+    )
+
+
 def name_matches(names: DataFrame, names_idx: DataFrame) -> DataFrame:
     """Distinct non-null names joined exactly to ``name_index``: ``(person_name, person_id)``."""
     wanted = names.select("person_name").where(F.col("person_name").isNotNull()).distinct()

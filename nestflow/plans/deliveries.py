@@ -1,9 +1,7 @@
 """Loading raw deliveries: validate files, keep one current version per movie, refresh the index.
 
-Tables written here are versioned folders ``<store>/v=<n>``.  A version is
-complete once Spark has written its ``_SUCCESS`` marker; readers take the
-newest complete version, so a job stopped mid-write leaves the previous
-version current and simply writes the next number when run again.
+Tables written here are versioned folders (see ``nestflow.versioned``), so a
+job stopped mid-write leaves the previous version current.
 """
 
 from __future__ import annotations
@@ -15,45 +13,13 @@ from pyspark.sql import functions as F
 from nestflow.operators import credits as C
 from nestflow.plans.files import profiles_from_layouts
 from nestflow.session import scratch_path
+from nestflow.versioned import latest_version, write_version
 from nestflow.sources.csv_text import CREDIT_COLUMNS, file_layouts, records_from_layouts
 from nestflow.sources.tables import read_credit_files, read_credits
 
 VERSION_COLUMNS = ["movie_id", "cast", "crew", "version_at"]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _versions(spark: SparkSession, store: str) -> list[tuple[int, bool]]:
-    fs, root = _fs(spark, store)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            out.append((int(name[2:]), done))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, store: str) -> str | None:
-    """Path of the newest complete version under ``store``, or None."""
-    done = [n for n, ok in _versions(spark, store) if ok]
-    return f"{store}/v={done[-1]}" if done else None
-
-
-def write_version(df: DataFrame, store: str) -> str:
-    """Write ``df`` as the next version under ``store`` and return its path."""
-    taken = [n for n, _ in _versions(df.sparkSession, store)]
-    path = f"{store}/v={(taken[-1] + 1) if taken else 1}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
     """Validate raw files and load their records.
 

@@ -75,3 +75,36 @@ def test_dialect_options_replace_defaults(spark, tmp_path):
     assert [tuple(r[2:]) for r in scan_csv_texts(spark, str(tmp_path), sep=";").collect()] == [
         ("12", "[]", "[{'id': 4, 'name': 'Bo; Li'}]")
     ]
+
+
+def test_text_reader_on_odd_files(spark):
+    from nestflow.plans.files import file_profiles
+    from nestflow.sources.csv_text import credit_records
+
+    # Made up for the test: a BOM with CRLF ends, reordered columns with an extra one, a header-only
+    # file, a file cut off inside a quoted cell, a semicolon file, and a file without the id column.
+    files = [
+        ("a.csv", "﻿cast,crew,id\r\n\"[{'id': 1, 'name': 'A'}]\",[],1\r\n[],\"\",2\r\n"),
+        ("b.csv", "id,title,cast,crew\n7,\"T, the\",[],[]\n"),
+        ("c.csv", "cast,crew,id\n"),
+        ("d.csv", "cast,crew,id\n[],[],3\n\"[{'id': 2, 'na"),
+        ("e.csv", "cast;crew;id\n[];[];4\n"),
+        ("f.csv", "cast,crew\n[],[]\n"),
+    ]
+    df = spark.createDataFrame([(p, c) for p, c in files], "path string, content string")
+    got = sorted(tuple(r) for r in credit_records(df, sep=None).collect())
+    assert got == [
+        ("a.csv", 1, "1", "[{'id': 1, 'name': 'A'}]", "[]"),
+        ("a.csv", 2, "2", "[]", None),
+        ("b.csv", 1, "7", "[]", "[]"),
+        ("d.csv", 1, "3", "[]", "[]"),
+        ("e.csv", 1, "4", "[]", "[]"),
+    ]
+    comma_only = sorted(r.path for r in credit_records(df, sep=",").collect())
+    assert comma_only == ["a.csv", "a.csv", "b.csv", "d.csv"]
+    prof = {r.path: r for r in file_profiles(df).collect()}
+    assert prof["a.csv"].has_bom and prof["a.csv"].crlf and prof["a.csv"].records == 2 and not prof["a.csv"].cut_off
+    assert list(prof["b.csv"].columns) == ["id", "title", "cast", "crew"]
+    assert prof["c.csv"].records == 0 and not prof["c.csv"].cut_off
+    assert prof["d.csv"].cut_off and prof["d.csv"].records == 1
+    assert prof["e.csv"].separator == ";"
