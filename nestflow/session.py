@@ -53,3 +53,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def scale_settings(
+    input_bytes: int,
+    partition_bytes: int = 256 << 20,
+    split_bytes: int = 64 << 20,
+    shuffle_growth: float = 0.5,
+) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` (apply them when building the session).
+
+    * Adaptive execution re-plans at runtime: it coalesces small shuffle
+      partitions, splits skewed join partitions, and turns joins into broadcasts
+      only after measuring the smaller side.
+    * ``spark.sql.shuffle.partitions`` starts at one partition per
+      ``partition_bytes`` of expected shuffle data (``shuffle_growth`` times the
+      input), so a reduce task fits comfortably in executor memory.
+    * ``spark.sql.files.maxPartitionBytes`` is lowered because the credit-cell
+      parse is CPU-bound: more, smaller splits keep every core busy.
+    """
+    shuffle_parts = max(200, int(input_bytes * shuffle_growth // partition_bytes) + 1)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_parts),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+    }
