@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nestflow.operators import aggregates as A
 from nestflow.operators import credits as C
+from nestflow.operators.joins import join_split_hot
 from nestflow.sources.tables import read_credits, read_name_requests
 
 
@@ -38,10 +39,14 @@ def _known_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_name_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests whose name is null or matches no credited spelling exactly."""
-    req = read_name_requests(spark, tables_dir)
+    """Requests whose name is null or matches no credited spelling exactly.
+
+    A name asked for by a large share of requests is split off the anti-join
+    (see ``operators.joins``), so no single task receives its requests.
+    """
+    req = read_name_requests(spark, tables_dir).select("request_id", "person_name")
     known = _known_names(spark, tables_dir)
-    return req.join(known, "person_name", "left_anti").select("request_id", "person_name")
+    return join_split_hot(req, known, "person_name", how="left_anti").select("request_id", "person_name")
 
 
 def _utc_day(ts):
@@ -52,7 +57,8 @@ def daily_lookup_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: requests, requests whose name matches a credited spelling, and their share."""
     req = read_name_requests(spark, tables_dir)
     known = _known_names(spark, tables_dir).withColumn("hit", F.lit(1))
-    flagged = req.join(known, "person_name", "left").select(
+    asked = req.select("request_id", "person_name", "requested_at")
+    flagged = join_split_hot(asked, known, "person_name", how="left").select(
         _utc_day(F.col("requested_at")).alias("day"), F.coalesce("hit", F.lit(0)).alias("hit")
     )
     return (
