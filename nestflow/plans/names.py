@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nestflow.functions.names import name_key, name_tokens
 from nestflow.operators import credits as C
+from nestflow.operators.joins import join_split_hot
 from nestflow.session import cut_lineage
 from nestflow.sources.tables import read_credits, read_name_requests
 
@@ -25,18 +26,20 @@ def spelling_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(request_id, key)`` for every request with a non-null name.
 
-    The normal form is computed once per distinct name and joined back.
+    The normal form is computed once per distinct name and joined back; a name
+    asked for by a large share of requests is split off that join.
     """
     req = read_name_requests(spark, tables_dir).where(F.col("person_name").isNotNull())
     names = req.select("person_name").distinct().withColumn("key", name_key("person_name"))
-    return req.select("request_id", "person_name").join(names, "person_name").select("request_id", "key")
+    asked = req.select("request_id", "person_name")
+    return join_split_hot(asked, names, "person_name").select("request_id", "key")
 
 
 def normalized_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests matched to person ids ignoring case, accents, spacing and encoded spaces."""
     spell = spelling_keys(spark, tables_dir).where(F.col("key") != "").distinct()
-    req = request_keys(spark, tables_dir).where(F.col("key") != "")
-    return req.join(spell, "key").select("request_id", "person_id").distinct()
+    req = cut_lineage(request_keys(spark, tables_dir).where(F.col("key") != ""))
+    return join_split_hot(req, spell, "key").select("request_id", "person_id").distinct()
 
 
 def name_token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
