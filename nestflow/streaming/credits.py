@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nestflow.operators import credits as C
 from nestflow.session import scratch_path
 from nestflow.sources.tables import CREDITS_SCHEMA, read_credits
-from nestflow.streaming.runner import batch_writer, latest_per_key, read_stream, run_available
+from nestflow.streaming.runner import batch_writer, read_stream, run_available
 
 KEEP = ("movie_id", "src_file", "landed_at")
 
@@ -46,23 +46,29 @@ def stream_credit_edges(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def stream_person_movies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each person's movie set current while credits stream in.
 
-    A streaming aggregation holds one state row per person id (its set of
-    movies) in the state store under the checkpoint, so a restart resumes from
-    saved state.  Each batch emits the people it changed; the index is the
-    latest emitted row per person.
+    The running state is each person's set of movies seen so far, held by a
+    streaming de-duplication as one state entry per (person, movie) pair in the
+    state store under the checkpoint, so a restart resumes from saved state.
+    Entries spread evenly by hash, and a person credited in a tenth of all
+    movies never becomes one ever-growing state row rewritten by every batch.
+    Each batch appends only newly seen pairs to ``<out>/pairs``; the index is
+    the sorted movie set per person over those pairs.
     """
     out = out_dir or scratch_path(spark, "stream-person-movies")
     stream = read_stream(spark, tables_dir, "credits", CREDITS_SCHEMA)
     parsed = C.parsed_credits(stream, keep=("movie_id",), spread=False)
-    edges = C.edges_from_parsed(parsed).where(F.col("person_id").isNotNull())
-    state = edges.groupBy("person_id").agg(F.collect_set("movie_id").alias("movie_ids"))
+    pairs = (
+        C.edges_from_parsed(parsed)
+        .where(F.col("person_id").isNotNull())
+        .select("person_id", "movie_id")
+        .dropDuplicates(["person_id", "movie_id"])
+    )
     run_available(
-        state.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(f"{out}/updates"))
+        pairs.writeStream.outputMode("append")
+        .foreachBatch(batch_writer(f"{out}/pairs"))
         .option("checkpointLocation", f"{out}/_checkpoint")
     )
-    latest = latest_per_key(spark.read.parquet(f"{out}/updates"), "person_id")
-    return latest.select("person_id", F.sort_array("movie_ids").alias("movie_ids"))
+    return C.person_movies_from_edges(spark.read.parquet(f"{out}/pairs"))
 
 
 HOUR = "1 hour"

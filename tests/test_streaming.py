@@ -74,3 +74,9 @@ def test_credits_landed_per_hour(spark, tables_dir, tmp_path):
     ]
     assert len(got) == len(want)
     assert dict(got) == want
+
+
+def test_stream_person_movies_restart(spark, tables_dir, tmp_path):
+    out = str(tmp_path / "pm-restart")
+    first = bag(cs.stream_person_movies(spark, tables_dir, out))
+    assert bag(cs.stream_person_movies(spark, tables_dir, out)) == first
