@@ -30,14 +30,14 @@ def request_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     asked for by a large share of requests is split off that join.
     """
     req = read_name_requests(spark, tables_dir).where(F.col("person_name").isNotNull())
-    names = req.select("person_name").distinct().withColumn("key", name_key("person_name"))
+    names = cut_lineage(req.select("person_name").distinct().withColumn("key", name_key("person_name")))
     asked = req.select("request_id", "person_name")
     return join_split_hot(asked, names, "person_name").select("request_id", "key")
 
 
 def normalized_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests matched to person ids ignoring case, accents, spacing and encoded spaces."""
-    spell = spelling_keys(spark, tables_dir).where(F.col("key") != "").distinct()
+    spell = cut_lineage(spelling_keys(spark, tables_dir).where(F.col("key") != "").distinct())
     req = cut_lineage(request_keys(spark, tables_dir).where(F.col("key") != ""))
     return join_split_hot(req, spell, "key").select("request_id", "person_id").distinct()
 
