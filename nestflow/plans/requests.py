@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nestflow.operators import aggregates as A
 from nestflow.operators import credits as C
 from nestflow.operators.joins import join_split_hot
+from nestflow.session import cut_lineage
 from nestflow.sources.tables import read_credits, read_name_requests
 
 
@@ -45,7 +46,7 @@ def unmatched_name_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     (see ``operators.joins``), so no single task receives its requests.
     """
     req = read_name_requests(spark, tables_dir).select("request_id", "person_name")
-    known = _known_names(spark, tables_dir)
+    known = cut_lineage(_known_names(spark, tables_dir))
     return join_split_hot(req, known, "person_name", how="left_anti").select("request_id", "person_name")
 
 
@@ -56,7 +57,7 @@ def _utc_day(ts):
 def daily_lookup_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: requests, requests whose name matches a credited spelling, and their share."""
     req = read_name_requests(spark, tables_dir)
-    known = _known_names(spark, tables_dir).withColumn("hit", F.lit(1))
+    known = cut_lineage(_known_names(spark, tables_dir).withColumn("hit", F.lit(1)))
     asked = req.select("request_id", "person_name", "requested_at")
     flagged = join_split_hot(asked, known, "person_name", how="left").select(
         _utc_day(F.col("requested_at")).alias("day"), F.coalesce("hit", F.lit(0)).alias("hit")
