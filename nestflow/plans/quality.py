@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.operators import credits as C
@@ -197,3 +197,33 @@ SELECT movie_id, src_file, dumped_at, landed_at,
 FROM credits
 WHERE epoch_us(landed_at) - epoch_us(dumped_at) > CAST(86400000000 AS BIGINT)
 """
+
+
+def movie_credit_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie, every delivered version in order: copies, readability and credit counts.
+
+    A version is a distinct (movie_id, dumped_at).  ``version_no`` numbers them
+    from 1 by export time; ``copies`` counts the rows delivering it; ``readable``
+    tells whether some copy has both cells readable; ``cast_credits`` and
+    ``crew_credits`` are the most credit dicts any readable copy holds (null if
+    none is readable).  The window runs per movie, whose versions are few.
+    """
+    parsed = C.parsed_credits(read_credits(spark, tables_dir), keep=("movie_id", "dumped_at"))
+    ok = F.col("cast_people").isNotNull() & F.col("crew_people").isNotNull()
+
+    def credits(col: str) -> Column:
+        return F.when(ok, F.size(F.filter(col, lambda d: d.isNotNull())))
+
+    per_row = parsed.select("movie_id", "dumped_at", ok.alias("ok"), credits("cast_people").alias("cast_n"),
+                            credits("crew_people").alias("crew_n"))
+    versions = per_row.groupBy("movie_id", "dumped_at").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max("ok").alias("readable"),
+        F.max("cast_n").cast("long").alias("cast_credits"),
+        F.max("crew_n").cast("long").alias("crew_credits"),
+    )
+    order = F.row_number().over(Window.partitionBy("movie_id").orderBy("dumped_at"))
+    return versions.select(
+        "movie_id", order.cast("int").alias("version_no"), F.col("dumped_at").alias("version_at"),
+        "copies", "readable", "cast_credits", "crew_credits",
+    )

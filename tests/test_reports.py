@@ -260,3 +260,24 @@ def test_activity_versions_and_snapshot(spark, tables_dir, credits):
             new[pid].append(m)
     want_s = [(p, sorted(ms)) for p, ms in new.items()]
     assert spark_rows(analytics.index_snapshot_diff(spark, tables_dir)) == as_set(want_s)
+
+
+def test_movie_credit_timeline(spark, tables_dir, parsed):
+    versions = defaultdict(lambda: [0, False, None, None])
+    for r, a, b in parsed:
+        v = versions[(r["movie_id"], r["dumped_at"])]
+        v[0] += 1
+        if a is not None and b is not None:
+            v[1] = True
+            na, nb = len(brute.dicts(a)), len(brute.dicts(b))
+            v[2] = na if v[2] is None else max(v[2], na)
+            v[3] = nb if v[3] is None else max(v[3], nb)
+    by_movie = defaultdict(list)
+    for (m, t), v in versions.items():
+        by_movie[m].append((t, v))
+    want = [
+        (m, i + 1, t, v[0], v[1], v[2], v[3])
+        for m, vs in by_movie.items()
+        for i, (t, v) in enumerate(sorted(vs, key=lambda x: x[0]))
+    ]
+    assert spark_rows(quality.movie_credit_timeline(spark, tables_dir)) == as_set(want)
