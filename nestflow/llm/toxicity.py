@@ -1,6 +1,6 @@
 """Severity of toxic language by cumulative-link ordinal regression.
 
-Severity comes in ordered grades: 0 (not toxic), 1 (toxic) and 2 (toxic throughout).  One weight per
+Severity comes in ordered grades: 0 (not toxic), 1 (toxic) and 2 (toxic in many ways).  One weight per
 text feature is shared by all thresholds between grades; P(grade > k) is the logistic function of
 the text's weighted sum minus threshold k.  The sum of these probabilities is the expected severity.
 
@@ -61,20 +61,37 @@ def severity_grades(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Grades for texts that are only labelled toxic or not.
 
     Columns at least ten times likelier in toxic texts mark toxic language.  Toxic texts with more
-    marks for their length than the median toxic text are graded 2, the others 1.
+    different marks than the median toxic text are graded 2, the others 1.
     """
     if not toxic.any():
         return toxic.astype(int)
     counts = [np.bincount(np.concatenate([np.zeros(0, np.int32), *(r for r, t in zip(rows, toxic) if t == side)]), minlength=COLUMNS) for side in (0, 1)]
-    marks = (counts[1] + 0.5) / (toxic.sum() + 1) > 10 * (counts[0] + 0.5) / ((1 - toxic).sum() + 1)
-    density = np.array([marks[r].mean() if len(r) else 0.0 for r in rows])
-    return np.where(toxic == 1, 1 + (density > np.median(density[toxic == 1])), 0)
+    likelier = (counts[1] + 0.5) / (toxic.sum() + 1) > 10 * (counts[0] + 0.5) / ((1 - toxic).sum() + 1)
+    marks = likelier & (counts[1] >= max(3, 0.01 * toxic.sum()))
+    found = np.array([marks[r].sum() for r in rows])
+    return np.where(toxic == 1, 1 + (found > np.median(found[toxic == 1])), 0)
 
 
-def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate: float = 0.1, ridge: float = 2e-4) -> OrdinalModel:
+def telling_columns(entries: np.ndarray, owner: np.ndarray, grades: np.ndarray, least: float = 16.0) -> np.ndarray:
+    """Columns whose presence goes with being toxic or not beyond chance: a likelihood ratio of ``least`` or more.
+
+    At 16, about one in 16,000 unrelated columns passes, so rare words do not blur the score.
+    """
+    toxic = grades > 0
+    seen = np.bincount(entries, minlength=COLUMNS).astype(float)
+    hits = np.bincount(entries, toxic[owner], COLUMNS)
+    ratio = np.zeros(COLUMNS)
+    for found, total, size in ((hits, toxic.sum(), seen), (seen - hits, (~toxic).sum(), seen)):
+        for part, whole, of in ((found, total, size), (total - found, total, len(grades) - size)):
+            expected = whole * of / len(grades)
+            ratio += 2 * np.where(part > 0, part * np.log(np.maximum(part, 1e-9) / np.maximum(expected, 1e-9)), 0)
+    return ratio >= least
+
+
+def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 200, rate: float = 0.05, ridge: float = 5e-5) -> OrdinalModel:
     """Maximum likelihood with a small ridge penalty, by Adam over all rows at once.
 
-    Columns found in fewer than three texts say nothing about others and keep weight zero.
+    Only telling columns take part; all others keep weight zero.
     """
     cuts = np.arange(GRADES - 1)
     shares = np.clip([(grades > k).mean() if len(grades) else 0.1 for k in cuts], 1e-3, 1 - 1e-3)
@@ -84,7 +101,7 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 150, ra
         return OrdinalModel(weights, thresholds)
     entries = np.concatenate(rows).astype(np.int64)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    useful = np.bincount(entries, minlength=COLUMNS) >= 3
+    useful = telling_columns(entries, owner, grades)
     used = np.flatnonzero(useful)
     place = np.cumsum(useful) - 1
     owner, entries = owner[useful[entries]], place[entries[useful[entries]]]
@@ -138,9 +155,11 @@ class WordWeights(dict):
         return value
 
 
-def toxic_severity(model: OrdinalModel, text: str | Column) -> Column:
+def toxic_severity(model: OrdinalModel, text: str | Column, least: float = 0.2) -> Column:
     """A struct per text: ``severity`` (expected grade, 0 to 2), ``score`` (P(grade > 0)) and ``toxic``.
 
+    A text is toxic from a score of ``least``: most texts score a few hundredths, so a fifth is a clear sign.
+
     A null or empty text, or one without known words, has the severity that the thresholds alone give.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
@@ -154,7 +173,7 @@ def toxic_severity(model: OrdinalModel, text: str | Column) -> Column:
         ], dtype=float)
         above = shared.value.above(sums)
         return pa.StructArray.from_arrays(
-            [pa.array(above.sum(1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= 0.5)], ["severity", "score", "toxic"]
+            [pa.array(above.sum(1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= least)], ["severity", "score", "toxic"]
         )
 
     return severity(text)
