@@ -15,6 +15,7 @@ from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -143,28 +144,34 @@ def decode_ids(ids: str | Column, tokenizer_json: str) -> Column:
         [None if v is None else codec.decode(v) for v in values.to_pylist()], pa.string()))
 
 
-def round_trip_digests(text: str | Column, tokenizer_json: str) -> Column:
+def round_trip(text: str | Column, tokenizer_json: str, with_ids: bool = False) -> Column:
     """A struct per text: ``n_tokens``, and the SHA-256 of its comma-joined ids and of the text decoded from them.
 
-    Encoding and decoding in one pass spares sending every id to and from the JVM twice.
+    Encoding and decoding in one pass spares sending every id to and from the JVM twice.  The ids
+    themselves come along as ``token_ids`` if asked for.
     """
+    kind = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids
 
-    def digests(codec: Codec, values: pa.Array) -> pa.Array:
-        rows = []
+    def convert(codec: Codec, values: pa.Array) -> pa.Array:
+        columns: list[list] = [[], [], [], []]
         for value in values.to_pylist():
             ids = codec.encode(value or "")
-            rows.append((len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(codec.decode(ids).encode()).hexdigest()))
-        counts, encoded, decoded = zip(*rows) if rows else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
-            ["n_tokens", "ids_sha256", "decoded_sha256"],
-        )
+            columns[0].append(len(ids))
+            columns[1].append(sha256(",".join(map(str, ids)).encode()).hexdigest())
+            columns[2].append(sha256(codec.decode(ids).encode()).hexdigest())
+            if with_ids:
+                columns[3].append(pa.array(ids, pa.int32()))
+        arrays = [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())]
+        if with_ids:
+            ends = np.cumsum([0, *map(len, columns[3])], dtype=np.int32)
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.concat_arrays(columns[3]) if columns[3] else pa.array([], pa.int32())))
+        return pa.StructArray.from_arrays(arrays, ["n_tokens", "ids_sha256", "decoded_sha256", "token_ids"][: len(arrays)])
 
-    return _codec_column(text, tokenizer_json, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", digests)
+    return _codec_column(text, tokenizer_json, kind, convert)
 
 
 def digest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests that show both directions are right."""
     docs = read_corpus(spark, tables_dir, "documents")
-    coded = docs.select("doc_id", round_trip_digests("text", read_tokenizer("byte_bpe_50k.json")).alias("t"))
+    coded = docs.select("doc_id", round_trip("text", read_tokenizer("byte_bpe_50k.json")).alias("t"))
     return coded.select("doc_id", "t.*")
