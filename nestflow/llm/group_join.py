@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.llm.tables import read_corpus
@@ -31,6 +31,8 @@ GROUP_SHINGLES = 2_000_000
 GROUP_QUERIES = 20_000
 #: Parts that may be empty in both of two similar sets without hiding their similarity.
 SPARE_PARTS = 2
+#: Places of the filter that marks documents with possible partners: 8 MB, whatever the corpus.
+FILTER_BITS = 1 << 26
 
 
 def shingle_set(text: bytes, hashes: WordHashes) -> np.ndarray:
@@ -211,6 +213,24 @@ def connected_sets(edges: DataFrame) -> DataFrame:
         links = cut_lineage(near.select("e.a", F.col("e.m").alias("b")).where("a <> b").distinct())
 
 
+def marked_places(ids: DataFrame) -> np.ndarray:
+    """Bits at the hashed places of all ``id``; others may share a place, but no id is missing."""
+    place = ids.select(filter_place("id").alias("place"))
+    rows = (
+        place.groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+        .collect()
+    )
+    marks = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
+    for row in rows:
+        marks[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    return marks.reshape(-1)
+
+
+def filter_place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
 def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     """One row per document of ``doc_id, text``: ``n_shingles, component_id, n_links``.
 
@@ -245,16 +265,27 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     holders = seen.select("mark", F.col("group").alias("holder")).distinct()
     queries = stored(seen.join(holders, "mark").where("group <= holder").select("id", F.col("holder").alias("group")).distinct(), "queries")
 
+    # Shingles of the sets found so far.  The filter spares shuffling the text of all other documents.
+    marks = spark.sparkContext.broadcast(marked_places(placed))
+
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            # A bitmap has 32768 bits in 4096 bytes; the lowest bit of a byte comes first.
+            bucket, bit = batch["bucket"].to_numpy(), batch["bit"].to_numpy()
+            marked = marks.value[bucket * 4096 + bit // 8] >> (bit % 8) & 1 > 0
+            chosen = batch.filter(pa.array(marked))
+            for start in range(0, len(chosen), 500):
+                part = chosen.slice(start, 500)
                 shingles = pa.array([shingle_set(t, hashes).tobytes() for t in raw_texts(part["text"])], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["id"], part["copies"], shingles], ["id", "copies", "shingles"])
+                yield pa.RecordBatch.from_arrays([part["id"], shingles], ["id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(placed.select("id").join(sets.select("id", "copies"), "id"), "id")
-    shingles = stored(texts.select("id", "copies", "text").mapInArrow(shingled, "id bigint, copies bigint, shingles binary"), "shingles")
+    place = filter_place("doc_id")
+    texts = docs.where("doc_id is not null").select(
+        F.col("doc_id").alias("id"), "text", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")
+    )
+    wanted = placed.select("id").join(sets.select("id", "copies"), "id")
+    shingles = stored(texts.mapInArrow(shingled, "id bigint, shingles binary").join(wanted, "id"), "shingles")
 
     slices = queries.groupBy("group").agg(F.ceil(F.count("*") / GROUP_QUERIES).cast("int").alias("slices"))
     members = placed.join(slices, "group").select("group", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(False).alias("is_query"), "id")
