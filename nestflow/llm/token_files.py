@@ -18,6 +18,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -43,28 +44,36 @@ class ChunkIds(dict):
     """Chunk between white space -> its ids as bytes, for tokenizers that drop white space.
 
     No id spans white space there, so the ids of a text are those of its chunks, and most chunks
-    have been seen before.  New chunks of a text are encoded together.  Holds up to ``limit`` chunks.
+    have been seen before.  Forgets everything once ``limit`` chunks are held, about 150 MB.
     """
 
-    def __init__(self, tokenizer_json: str, dtype: str, limit: int = 300_000):
+    def __init__(self, tokenizer_json: str, dtype: str, limit: int = 1_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype, self.limit = dtype, limit
 
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        value = self[chunk] = np.array(ids, self.dtype).tobytes()
+        return value
+
     def encode(self, text: str) -> bytes:
-        chunks = list(filter(None, WHITE_SPACE.split(text))) if SEPARATORS.search(text) else text.split()
-        new = list({c for c in chunks if c not in self})
-        if new:
-            if len(self) + len(new) > self.limit:
-                self.clear()
-                new = list(set(chunks))
-            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[chunk] = np.array(found.ids, self.dtype).tobytes()
+        chunks = filter(None, WHITE_SPACE.split(text)) if SEPARATORS.search(text) else text.split()
         return b"".join(map(self.__getitem__, chunks))
 
 
+@lru_cache(maxsize=1)
+def task_codec(tokenizer_json: str, dtype: str) -> ChunkIds:
+    """The codec of this Python worker, which later tasks of the same job find filled."""
+    # Spark runs one task per core; threads of the tokenizer's own would only compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return ChunkIds(tokenizer_json, dtype)
+
+
 def _write(folder: str, name: str, parts: dict[str, list[bytes]]) -> None:
     store, path = fs.FileSystem.from_uri(folder)
     for suffix, chunks in parts.items():
@@ -100,7 +109,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     dtype = "<u2" if largest < 1 << 16 else "<u4"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, end = ChunkIds(shared.value, dtype), np.array([end_id], dtype).tobytes()
+        codec, end = task_codec(shared.value, dtype), np.array([end_id], dtype).tobytes()
         shard, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         doc_ids, ends = [], [0]
         store, path = fs.FileSystem.from_uri(folder)
