@@ -3,6 +3,7 @@
 import pytest
 
 from nestflow.operators import credits as C
+from nestflow.sources.csv_text import credit_records
 from nestflow.sources.files import read_whole_files, scan_csv_files, scan_csv_texts
 from nestflow.sources.tables import read_credits
 
@@ -108,3 +109,13 @@ def test_text_reader_on_odd_files(spark):
     assert prof["c.csv"].records == 0 and not prof["c.csv"].cut_off
     assert prof["d.csv"].cut_off and prof["d.csv"].records == 1
     assert prof["e.csv"].separator == ";"
+
+
+@pytest.mark.parametrize("sep", [",", ";", "|", "\t", "^"])
+def test_any_separator_and_stray_quotes(spark, sep):
+    # Made up for the test: a quote inside an unquoted cell is text and must not end the file.
+    lines = [["id", "cast", "crew"], ["1", 'a "b" c"', "[]"], ["2", f'"x{sep}""y"""', ""], ["3", "", "z"]]
+    content = "\n".join(sep.join(cells) for cells in lines) + "\n"
+    files = spark.createDataFrame([("f", content)], "path string, content string")
+    rows = sorted(tuple(r)[2:] for r in credit_records(files, sep).collect())
+    assert rows == [("1", 'a "b" c"', "[]"), ("2", f'x{sep}"y"', None), ("3", None, "z")]
