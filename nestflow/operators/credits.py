@@ -44,8 +44,14 @@ def read_people(col: Column, extra: Sequence[str] = ()) -> Column:
     JVM.  An id that is quoted, fractional or beyond 32 bits becomes null while
     the rest of the record survives.  Null, junk, truncated text and ``True`` or
     ``False`` literals make the whole cell null: that is what "unreadable" means.
+
+    The reader stops at the end of the first value, so the list is read as the
+    only element of an outer one; text after it then breaks the outer list.
     """
-    return F.from_json(clean_literal(col), people_schema(extra), LITERAL_JSON_OPTIONS)
+    start = F.when(F.ltrim(col).startswith("{"), F.lit("[[")).otherwise(F.lit("["))
+    end = F.when(F.ltrim(col).startswith("{"), F.lit("]]")).otherwise(F.lit("]"))
+    lists = F.from_json(F.concat(start, clean_literal(col), end), f"array<{people_schema(extra)}>", LITERAL_JSON_OPTIONS)
+    return F.get(lists, F.lit(0))
 
 
 def spread_for_parse(df: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.operators import credits as C
+from nestflow.operators.aggregates import sorted_set
 from nestflow.plans.quality import latest_records
-from nestflow.session import scratch_path
-from nestflow.sources.tables import read_credits
+from nestflow.session import cut_lineage, scratch_path
+from nestflow.sources.tables import read_credits, read_table
+from nestflow.versioned import write_version
 
 
 def _sides(spark: SparkSession, tables_dir: str, extra=(), keep=("movie_id",)) -> DataFrame:
@@ -126,17 +128,15 @@ DOCUMENT_SCHEMA = (
 )
 
 
-def export_person_documents(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, mode: str = "errorifexists"
-) -> DataFrame:
+def export_person_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one JSON document per person to a folder for a search index; return them read back.
 
     Without ``out_dir`` a fresh folder under the checkpoint folder is used;
-    ``mode="overwrite"`` replaces the folder's contents from an earlier run.
+    a re-run adds the next version ``v=<n>``, which replaces the earlier ones for readers.
     """
     out = out_dir or scratch_path(spark, "person-documents")
-    person_documents(_sides(spark, tables_dir, extra=("job",))).write.mode(mode).json(out)
-    return spark.read.schema(DOCUMENT_SCHEMA).json(out)
+    documents = person_documents(_sides(spark, tables_dir, extra=("job",)))
+    return spark.read.schema(DOCUMENT_SCHEMA).json(write_version(documents, out, file_format="json"))
 
 
 def person_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +176,46 @@ def movie_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def role_changes(records: DataFrame) -> DataFrame:
+    """Credits whose role changed between consecutive versions of a movie.
+
+    ``records`` has ``movie_id, cast, crew, dumped_at``; each export time of a readable record is a
+    version.  A role is a character in the cast or a job in the crew.  One row per movie, version, side
+    and person credited on that side in this version and the one before, with different sets of roles.
+    """
+    parsed = C.parsed_credits(records, extra=("job", "character"), keep=("movie_id", "dumped_at"))
+
+    def credits_of(side: str, role: str) -> Column:
+        return F.transform(
+            f"{side}_people", lambda p: F.struct(F.lit(side).alias("side"), p["id"].alias("person_id"), p[role].alias("role"))
+        )
+
+    # Each version also gets one row without a side, so that versions without credits count too.
+    version = F.array(F.expr("named_struct('side', string(null), 'person_id', int(null), 'role', string(null))"))
+    credits = F.concat(version, credits_of("cast", "character"), credits_of("crew", "job"))
+    roles = cut_lineage(
+        parsed.select("movie_id", "dumped_at", F.explode(credits).alias("c"))
+        .where("c.side is null or c.person_id is not null")
+        .groupBy("movie_id", "dumped_at", "c.side", "c.person_id")
+        .agg(sorted_set("c.role").alias("roles"))
+    )
+    by_time = Window.partitionBy("movie_id").orderBy("dumped_at")
+    versions = roles.where("side is null").select("movie_id", "dumped_at", F.lag("dumped_at").over(by_time).alias("previous"))
+    held = Window.partitionBy("movie_id", "side", "person_id").orderBy("dumped_at")
+    return (
+        roles.where("side is not null")
+        .withColumns({"held_at": F.lag("dumped_at").over(held), "old_roles": F.lag("roles").over(held)})
+        .join(versions, ["movie_id", "dumped_at"])
+        .where("held_at = previous and old_roles <> roles")
+        .select("movie_id", F.col("dumped_at").alias("version_at"), "side", "person_id", "old_roles", F.col("roles").alias("new_roles"))
+    )
+
+
+def version_credit_diff_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For movies delivered or revised again, credits whose character or job changed between versions."""
+    return role_changes(read_credits(spark, tables_dir).unionByName(read_table(spark, tables_dir, "credit_revisions")))
+
+
 SNAPSHOT_CUTOFF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.operators import credits as C
-from nestflow.plans.files import profiles_from_layouts
-from nestflow.session import scratch_path
+from nestflow.plans.files import record_facts
+from nestflow.session import cut_lineage, scratch_path
 from nestflow.versioned import latest_version, write_version
-from nestflow.sources.csv_text import CREDIT_COLUMNS, file_layouts, records_from_layouts
+from nestflow.sources.csv_text import CREDIT_COLUMNS, file_layouts, has_columns, records_from_layouts
 from nestflow.sources.tables import read_credit_files, read_credits
 
 VERSION_COLUMNS = ["movie_id", "cast", "crew", "version_at"]
@@ -25,22 +25,20 @@ def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
 
     Writes ``records`` (accepted records), ``quarantine`` (``path``, ``reason``:
     a header without cast, crew or id, or an incomplete final record) and
-    ``file_counts`` (complete records per file) under ``out_dir``.  Each file's
-    separator is whichever of comma or semicolon comes first in its header.
+    ``file_counts`` (complete records per file) under ``out_dir``, each as its
+    table's next version, so a job run again replaces what an earlier run left.
+    Each file's separator is whichever of comma or semicolon comes first in its
+    header.
     """
-    spark = files.sparkSession
-    laid = file_layouts(files, sep=None).persist()
-    records_from_layouts(laid, CREDIT_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/records")
-    prof = profiles_from_layouts(laid)
-    header_ok = F.array_contains("columns", "cast") & F.array_contains("columns", "crew") & F.array_contains(
-        "columns", "id"
-    )
-    bad_header = prof.where(~header_ok).select("path", F.lit("header lacks cast, crew or id").alias("reason"))
-    cut = prof.where(F.col("cut_off")).select("path", F.lit("incomplete final record").alias("reason"))
-    bad_header.unionByName(cut).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    prof.select("path", "records").write.mode("errorifexists").parquet(f"{out_dir}/file_counts")
-    laid.unpersist()
-    return spark.read.parquet(f"{out_dir}/records")
+    laid = file_layouts(files, sep=None)
+    records = write_version(records_from_layouts(laid, CREDIT_COLUMNS), f"{out_dir}/records")
+    header_ok = has_columns(F.col("header"), CREDIT_COLUMNS).alias("header_ok")
+    facts = cut_lineage(laid.select("path", header_ok, *record_facts()))
+    bad_header = facts.where(~F.col("header_ok")).select("path", F.lit("header lacks cast, crew or id").alias("reason"))
+    cut = facts.where(F.col("cut_off")).select("path", F.lit("incomplete final record").alias("reason"))
+    write_version(bad_header.unionByName(cut), f"{out_dir}/quarantine")
+    write_version(facts.select("path", "records"), f"{out_dir}/file_counts")
+    return files.sparkSession.read.parquet(records)
 
 
 def ingest_credit_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,22 +103,23 @@ def refresh_index(spark: SparkSession, store: str, delivery: DataFrame) -> DataF
     re-aggregated from the links, so it always equals a rebuild from the
     current versions.  Writes ``<store>/versions``, ``<store>/links`` and
     ``<store>/person_movies`` as new versions; returns the index.
+
+    Links carry the version name of the movie table they were built from.  The
+    next run compares with that version, not with the newest one, so movies
+    whose links were not written before a stop are caught up.
     """
     vstore, lstore, istore = f"{store}/versions", f"{store}/links", f"{store}/person_movies"
-    before = latest_version(spark, vstore)
     current = upsert_versions(spark, vstore, delivery)
-    if before:
-        old = spark.read.parquet(before)
-        changed = current.join(old, VERSION_COLUMNS, "left_anti")
-    else:
-        changed = current
     old_links = latest_version(spark, lstore)
-    fresh = _movie_links(changed)
-    links = fresh
     if old_links:
+        linked = spark.read.parquet(f"{vstore}/{old_links.rsplit('/', 1)[1]}")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in VERSION_COLUMNS]
+        changed = cut_lineage(current.alias("new").join(linked.alias("old"), same, "left_anti"))
         kept = spark.read.parquet(old_links).join(changed.select("movie_id"), "movie_id", "left_anti")
-        links = kept.unionByName(fresh)
-    links_path = write_version(links, lstore)
+        links = kept.unionByName(_movie_links(changed))
+    else:
+        links = _movie_links(current)
+    links_path = write_version(links, lstore, name=latest_version(spark, vstore).rsplit("/", 1)[1])
     index = C.person_movies_from_edges(spark.read.parquet(links_path))
     return spark.read.parquet(write_version(index, istore))
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from nestflow.operators import credits as C
 from nestflow.operators.joins import join_split_hot
+from nestflow.plans.deliveries import ingest_files
 from nestflow.session import cut_lineage, scratch_path
-from nestflow.sources.tables import read_credits, read_name_requests
+from nestflow.sources.files import read_whole_files
+from nestflow.sources.tables import read_credit_files, read_credits, read_name_requests
+from nestflow.versioned import latest_version, read_latest, write_version
 
 
 def credit_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,34 +72,75 @@ def answer_name_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def build_person_indexes(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, mode: str = "errorifexists"
-) -> DataFrame:
+def write_person_indexes(edges: DataFrame, out: str) -> DataFrame:
+    """Write the three lookup indexes of ``edges`` and the profiles they come from; returns the profiles.
+
+    Each table is sorted by its key, so the statistics of its files let a lookup skip nearly all of them.
+    A re-run writes the next version of each table, which replaces the earlier ones for readers.
+    """
+    profiles = cut_lineage(C.person_profiles(C.filmography(edges)))
+
+    def store(table: DataFrame, name: str, key: str) -> str:
+        return write_version(table.repartitionByRange(key).sortWithinPartitions(key), f"{out}/{name}")
+
+    store(profiles.select("person_id", "person_name"), "person_names", "person_id")
+    store(C.name_index_from_profiles(profiles), "name_index", "person_name")
+    store(profiles.select("person_id", "movie_ids"), "person_movies", "person_id")
+    return edges.sparkSession.read.parquet(store(profiles, "person_profiles", "person_id"))
+
+
+def build_person_indexes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The start-up job: build the three lookup indexes from all credits and write them.
 
-    Credits are read with an explicit schema and parsed once; the per-person
-    profile table is checkpointed, then ``person_names``, ``name_index`` and
-    ``person_movies`` (and the profiles) are written as Parquet tables under
-    ``out_dir``.  Without ``out_dir`` a fresh folder under the session's
-    checkpoint folder is used.  ``mode="overwrite"`` replaces an earlier run's
-    tables; the output depends only on the input, so a re-run writes the same
-    rows.  Returns the profile table ``(person_id, person_name, names, movie_ids)``
-    read back from storage.
+    Credits are read with an explicit schema and parsed once.  ``person_names``,
+    ``name_index`` and ``person_movies`` (and the profiles) are written under
+    ``out_dir``, or a fresh folder under the session's checkpoint folder.  The
+    output depends only on the input, so a re-run writes the same rows.  Returns
+    the profile table ``(person_id, person_name, names, movie_ids)``.
+    """
+    return write_person_indexes(credit_edges(spark, tables_dir), out_dir or scratch_path(spark, "person-indexes"))
+
+
+def index_raw_files(files: DataFrame, out_dir: str) -> DataFrame:
+    """Load raw CSV credit files (``path, content``) and write the person indexes of their records.
+
+    The loaded records, and the files and records that failed, are kept under ``<out_dir>/ingest``.
     """
-    out = (out_dir or scratch_path(spark, "person-indexes")).rstrip("/")
-    profiles = cut_lineage(C.person_profiles(C.filmography(C.credit_edges(read_credits(spark, tables_dir)))))
-    profiles.select("person_id", "person_name").write.mode(mode).parquet(f"{out}/person_names")
-    C.name_index_from_profiles(profiles).write.mode(mode).parquet(f"{out}/name_index")
-    profiles.select("person_id", "movie_ids").write.mode(mode).parquet(f"{out}/person_movies")
-    profiles.write.mode(mode).parquet(f"{out}/person_profiles")
-    return spark.read.parquet(f"{out}/person_profiles")
+    return write_person_indexes(C.credit_edges(ingest_files(files, f"{out_dir}/ingest")), out_dir)
+
+
+def index_csv_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """From a folder of CSV credit files to written person indexes in one call."""
+    return index_raw_files(read_whole_files(spark, folder), out_dir)
+
+
+def index_credit_folder(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the person indexes of the delivered raw files."""
+    return index_raw_files(read_credit_files(spark, tables_dir), out_dir or scratch_path(spark, "folder-indexes"))
 
 
 def lookup_from_indexes(spark: SparkSession, index_dir: str, names: DataFrame) -> DataFrame:
     """Answer a table of names against indexes written by ``build_person_indexes``."""
-    idx = spark.read.parquet(f"{index_dir}/name_index")
-    movies = spark.read.parquet(f"{index_dir}/person_movies")
-    return C.lookup_people(names, idx, movies)
+    return C.lookup_people(names, read_latest(spark, f"{index_dir}/name_index"), read_latest(spark, f"{index_dir}/person_movies"))
+
+
+def find_in_indexes(spark: SparkSession, index_dir: str, name: str) -> DataFrame:
+    """``person_id, movie_ids`` of everyone credited under exactly ``name``; no rows if nobody is.
+
+    Both reads are filters on the sort key of their table.  Only the ids of this one name, a single
+    row of the index, pass through the driver.
+    """
+    found = read_latest(spark, f"{index_dir}/name_index").where(F.col("person_name") == name).first()
+    ids = found["person_ids"] if found else []
+    return read_latest(spark, f"{index_dir}/person_movies").where(F.col("person_id").isin(ids))
+
+
+def find_person(spark: SparkSession, tables_dir: str, name: str = "Tolvar Brennick", index_dir: str | None = None) -> DataFrame:
+    """Write the indexes once, then answer a single name from them."""
+    out = index_dir or scratch_path(spark, "person-indexes")
+    if latest_version(spark, f"{out}/person_profiles") is None:
+        build_person_indexes(spark, tables_dir, out)
+    return find_in_indexes(spark, out, name)
 
 
 def serve_name_requests(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:

@@ -52,6 +52,7 @@ NAME_REQUESTS_SCHEMA = StructType(
 
 SCHEMAS = {
     "credits": CREDITS_SCHEMA,
+    "credit_revisions": CREDITS_SCHEMA,
     "credit_files": CREDIT_FILES_SCHEMA,
     "name_requests": NAME_REQUESTS_SCHEMA,
 }

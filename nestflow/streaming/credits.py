@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from nestflow.operators import credits as C
 from nestflow.session import scratch_path
-from nestflow.sources.tables import CREDITS_SCHEMA, read_credits
-from nestflow.streaming.runner import batch_writer, read_stream, run_available
+from nestflow.sources.tables import CREDITS_SCHEMA
+from nestflow.streaming.runner import BATCH_BYTES, batch_writer, read_stream, run_available
 
 KEEP = ("movie_id", "src_file", "landed_at")
 
 
-def stream_credit_edges(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_credit_edges(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Append person-movie edges as credits arrive; unreadable rows go to a quarantine table.
 
     Each micro-batch is spread over the cores, parsed once and written twice:
@@ -24,7 +24,7 @@ def stream_credit_edges(spark: SparkSession, tables_dir: str, out_dir: str | Non
     the edge table.
     """
     out = out_dir or scratch_path(spark, "stream-edges")
-    raw = read_stream(spark, tables_dir, "credits", CREDITS_SCHEMA).select(*KEEP, "cast", "crew")
+    raw = read_stream(spark, tables_dir, "credits", CREDITS_SCHEMA, batch_bytes).select(*KEEP, "cast", "crew")
     edges_sink, quarantine_sink = batch_writer(f"{out}/edges"), batch_writer(f"{out}/quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +43,7 @@ def stream_credit_edges(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/edges").select("movie_id", "person_id", "person_name")
 
 
-def stream_person_movies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_person_movies(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep each person's movie set current while credits stream in.
 
     The running state is each person's set of movies seen so far, held by a
@@ -55,7 +55,7 @@ def stream_person_movies(spark: SparkSession, tables_dir: str, out_dir: str | No
     the sorted movie set per person over those pairs.
     """
     out = out_dir or scratch_path(spark, "stream-person-movies")
-    stream = read_stream(spark, tables_dir, "credits", CREDITS_SCHEMA)
+    stream = read_stream(spark, tables_dir, "credits", CREDITS_SCHEMA, batch_bytes)
     parsed = C.parsed_credits(stream, keep=("movie_id",), spread=False)
     pairs = (
         C.edges_from_parsed(parsed)
@@ -71,52 +71,31 @@ def stream_person_movies(spark: SparkSession, tables_dir: str, out_dir: str | No
     return C.person_movies_from_edges(spark.read.parquet(f"{out}/pairs"))
 
 
-HOUR = "1 hour"
-
-
-def credits_landed_per_hour(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, delay: str = "2 hours"
-) -> DataFrame:
+def credits_landed_per_hour(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per landing hour: rows, distinct movies and rows dropped for an unreadable cell.
 
-    Windows are emitted in append mode: an hour is written once the watermark
-    (latest landing time seen minus ``delay``) has passed its end, so it can no
-    longer change.  When the input is exhausted the hours still open are closed
-    by the same aggregation run as a batch over the rows at or after the last
-    watermark.
+    Each micro-batch writes small counts per hour and movie, keyed by batch id,
+    and the hours are summed from them.  Rows that arrive any number of batches
+    late therefore correct their hour, and no running state is kept.  Hours are
+    returned once all input available now is counted.
     """
     out = out_dir or scratch_path(spark, "landed-per-hour")
-    stream = read_stream(spark, tables_dir, "credits", CREDITS_SCHEMA)
-    closed = _hourly(stream.withWatermark("landed_at", delay))
-    query_start = closed.writeStream.outputMode("append").format("parquet").option(
-        "checkpointLocation", f"{out}/_checkpoint"
-    )
-    query = query_start.trigger(availableNow=True).start(f"{out}/closed")
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    emitted = spark.read.parquet(f"{out}/closed")
-    last = emitted.agg(F.max("window_start")).first()[0]
-    rest = read_credits(spark, tables_dir)
-    if last is not None:
-        rest = rest.where(F.col("landed_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
-    return emitted.unionByName(_hourly(rest))
-
-
-def _hourly(df: DataFrame) -> DataFrame:
-    parsed = C.parsed_credits(df, keep=("movie_id", "landed_at"), spread=False)
-    dropped = (F.col("cast_people").isNull() | F.col("crew_people").isNull()).cast("long")
-    return (
-        parsed.groupBy(F.window("landed_at", HOUR).alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.collect_set("movie_id").alias("movie_set"),
-            F.sum(dropped).alias("dropped"),
-        )
-        .select(
-            F.col("w.start").alias("window_start"),
-            "rows",
-            F.size("movie_set").cast("long").alias("movies"),
-            F.col("dropped").cast("long").alias("dropped"),
+    write = batch_writer(f"{out}/counts")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        parsed = C.parsed_credits(batch, keep=("movie_id", "landed_at"))
+        unreadable = F.col("cast_people").isNull() | F.col("crew_people").isNull()
+        hour = F.window("landed_at", "1 hour")["start"].alias("window_start")
+        write(
+            parsed.groupBy(hour, "movie_id").agg(F.count("*").alias("rows"), F.count_if(unreadable).alias("dropped")),
+            batch_id,
         )
+
+    stream = read_stream(spark, tables_dir, "credits", CREDITS_SCHEMA, batch_bytes)
+    run_available(stream.writeStream.foreachBatch(count).option("checkpointLocation", f"{out}/_checkpoint"))
+    movies = spark.read.parquet(f"{out}/counts").groupBy("window_start", "movie_id").agg(
+        F.sum("rows").alias("rows"), F.sum("dropped").alias("dropped")
+    )
+    return movies.groupBy("window_start").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("movies"), F.sum("dropped").alias("dropped")
     )

@@ -36,12 +36,25 @@ def latest_version(spark: SparkSession, store: str) -> str | None:
     return f"{store}/v={done[-1]}" if done else None
 
 
-def write_version(df: DataFrame, store: str, partition_by: str | None = None) -> str:
-    """Write ``df`` as the next version under ``store`` and return its path."""
+def read_latest(spark: SparkSession, store: str) -> DataFrame:
+    """The newest complete version of a Parquet table."""
+    path = latest_version(spark, store)
+    if path is None:
+        raise FileNotFoundError(f"{store} has no complete version")
+    return spark.read.parquet(path)
+
+
+def write_version(
+    df: DataFrame, store: str, partition_by: str | None = None, file_format: str = "parquet", name: str | None = None
+) -> str:
+    """Write ``df`` as the next version under ``store`` and return its path.
+
+    ``name`` gives the version the name of the one it was derived from in another store, such as ``v=3``.
+    """
     taken = [n for n, _ in _versions(df.sparkSession, store)]
-    path = f"{store}/v={(taken[-1] + 1) if taken else 1}"
-    writer = df.write.mode("errorifexists")
+    path = f"{store}/{name or 'v=' + str(taken[-1] + 1 if taken else 1)}"
+    writer = df.write.mode("errorifexists").format(file_format)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return path

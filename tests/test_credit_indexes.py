@@ -4,6 +4,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
+from nestflow.versioned import read_latest
 from nestflow.plans import cleaning, indexes
 
 
@@ -81,19 +82,34 @@ def test_build_person_indexes_writes_the_indexes(spark, tables_dir, edges, tmp_p
     film = brute.filmography(edges)
     names = brute.person_names(film)
     movies = brute.person_movies(edges)
-    assert {r.person_id: r.person_name for r in spark.read.parquet(f"{out}/person_names").collect()} == names
-    assert {r.person_name: list(r.person_ids) for r in spark.read.parquet(f"{out}/name_index").collect()} == (
+    assert {r.person_id: r.person_name for r in read_latest(spark, f"{out}/person_names").collect()} == names
+    assert {r.person_name: list(r.person_ids) for r in read_latest(spark, f"{out}/name_index").collect()} == (
         brute.name_index(film)
     )
-    assert {r.person_id: list(r.movie_ids) for r in spark.read.parquet(f"{out}/person_movies").collect()} == movies
+    assert {r.person_id: list(r.movie_ids) for r in read_latest(spark, f"{out}/person_movies").collect()} == movies
     spellings = {}
     for pid, name in film:
         if pid is not None and name is not None:
             spellings.setdefault(pid, set()).add(name)
     got = {r.person_id: (r.person_name, list(r.names), list(r.movie_ids)) for r in profiles.collect()}
     assert got == {pid: (names[pid], sorted(spellings.get(pid, ())), movies[pid]) for pid in names}
-    again = indexes.build_person_indexes(spark, tables_dir, out, mode="overwrite")
+    again = indexes.build_person_indexes(spark, tables_dir, out)
     assert rows(again.select("person_id", "person_name")) == first
+    hot = "Tolvar Brennick"
+    for name in (hot, hot.lower(), "nobody"):
+        answer = {r.person_id: list(r.movie_ids) for r in indexes.find_person(spark, tables_dir, name, out).collect()}
+        assert answer == {i: movies[i] for i in brute.name_index(film).get(name, [])}
+
+
+def test_index_a_folder_of_csv_files(spark, tmp_path):
+    cell = "\"[{'id': 4, 'name': 'Ines'}]\""
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"cast,crew,id\n{cell},[],m1\n{cell},[],m1\n{cell},,m2\n")
+    (tmp_path / "in" / "b.csv").write_text(f"id;crew;cast\nm3;{cell};[]\n;{cell};[]\n")
+    for _ in range(2):
+        got = indexes.index_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+        assert [tuple(r) for r in got] == [(4, "Ines", ["Ines"], ["m1", "m3"])]
+    assert indexes.find_in_indexes(spark, str(tmp_path / "out"), "Ines").first().movie_ids == ["m1", "m3"]
 
 
 def test_cleaning_stages_match_plain_python(spark, tables_dir, credits):

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import brute
 import pytest
 
+from nestflow.versioned import read_latest
 from nestflow.plans import deliveries, files
 
 BOM = "﻿"
@@ -98,12 +99,13 @@ def test_ingest_credit_files(spark, tables_dir, raw_files, tmp_path):
     out = str(tmp_path / "ingest")
     got = deliveries.ingest_credit_files(spark, tables_dir, out)
     assert Counter(tuple(r) for r in got.collect()) == want
-    quarantined = {r.path for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    quarantined = {r.path for r in read_latest(spark, f"{out}/quarantine").collect()}
+    counts = {r.path: r.records for r in read_latest(spark, f"{out}/file_counts").collect()}
     for f in raw_files:
         recs, leftover = parse_file(f["content"], None)
         bad_header = not recs or not all(k in recs[0] for k in ("cast", "crew", "id"))
-        if bad_header or leftover:
-            assert f["path"] in quarantined
+        assert (f["path"] in quarantined) == bool(bad_header or leftover)
+        assert counts[f["path"]] == max(len(recs) - 1, 0)
 
 
 def test_file_profiles_and_duplicates(spark, tables_dir, raw_files):
@@ -154,6 +156,35 @@ def test_merge_and_refresh(spark, tables_dir, raw_files, tmp_path):
     movies = brute.person_movies(brute.edges(rows))
     idx = deliveries.refresh_person_indexes(spark, tables_dir, str(tmp_path / "refresh"))
     assert {r.person_id: list(r.movie_ids) for r in idx.collect()} == movies
+    again = deliveries.refresh_person_indexes(spark, tables_dir, str(tmp_path / "refresh"))
+    assert {r.person_id: list(r.movie_ids) for r in again.collect()} == movies
+
+
+@pytest.mark.parametrize("stop_after", [0, 1, 2, 3])
+def test_refresh_catches_up_after_a_stop(spark, tmp_path, monkeypatch, stop_after):
+    # Made up for the test: movie m1 loses person 1 and m2 is new in the second delivery.
+    def delivery(day, **casts):
+        rows = [(m, str([{"id": i, "name": "N"} for i in ids]), "[]", datetime(2026, 1, day)) for m, ids in casts.items()]
+        return spark.createDataFrame(rows, "movie_id string, cast string, crew string, version_at timestamp")
+
+    store, write, writes = str(tmp_path), deliveries.write_version, []
+
+    def stopping(*args, **kwargs):
+        if len(writes) == stop_after:
+            raise InterruptedError
+        writes.append(write(*args, **kwargs))
+        return writes[-1]
+
+    first, second = delivery(1, m1=[1, 2], m3=[3]), delivery(2, m1=[2], m2=[1])
+    for stopped in (first, second):
+        writes.clear()
+        monkeypatch.setattr(deliveries, "write_version", stopping)
+        if stop_after < 3:
+            with pytest.raises(InterruptedError):
+                deliveries.refresh_index(spark, store, stopped)
+        monkeypatch.setattr(deliveries, "write_version", write)
+        index = deliveries.refresh_index(spark, store, stopped)
+    assert {r.person_id: r.movie_ids for r in index.collect()} == {1: ["m2"], 2: ["m1"], 3: ["m3"]}
 
 
 def test_upsert_is_idempotent(spark, tables_dir, tmp_path):

@@ -6,6 +6,8 @@ from datetime import datetime, timedelta, timezone
 import brute
 import pytest
 
+from pyspark.sql import functions as F
+
 from nestflow.plans import analytics, quality
 
 
@@ -281,3 +283,25 @@ def test_movie_credit_timeline(spark, tables_dir, parsed):
         for i, (t, v) in enumerate(sorted(vs, key=lambda x: x[0]))
     ]
     assert spark_rows(quality.movie_credit_timeline(spark, tables_dir)) == as_set(want)
+
+
+def test_version_credit_diff_by_role(spark, tables_dir):
+    versions = {}
+    for r, cast, crew in brute.cells(brute.load(tables_dir, "credits") + brute.load(tables_dir, "credit_revisions")):
+        if cast is None or crew is None:
+            continue
+        held = versions.setdefault(r["movie_id"], {}).setdefault(r["dumped_at"], {})
+        for side, cell, key in (("cast", cast, "character"), ("crew", crew, "job")):
+            for d in brute.dicts(cell):
+                i = d.get("id")
+                if type(i) is int and abs(i) < 1 << 31:
+                    held.setdefault((side, i), set()).update([d[key]] if isinstance(d.get(key), str) else [])
+    want = {}
+    for movie, times in versions.items():
+        order = sorted(times)
+        for before, now in zip(order, order[1:]):
+            for who in times[before].keys() & times[now].keys():
+                if times[before][who] != times[now][who]:
+                    want[(movie, _norm(now).timestamp(), *who)] = (sorted(times[before][who]), sorted(times[now][who]))
+    got = analytics.version_credit_diff_by_role(spark, tables_dir).withColumn("version_at", F.unix_micros("version_at") / 1e6)
+    assert want and {tuple(r)[:4]: tuple(r)[4:] for r in got.collect()} == want

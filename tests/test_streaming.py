@@ -1,9 +1,11 @@
 """Streaming jobs end in the same state as their batch counterparts, and restarts add nothing."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import brute
+import pyarrow.parquet as pq
 import pytest
 
 from nestflow.plans import indexes
@@ -76,6 +78,20 @@ def test_credits_landed_per_hour(spark, tables_dir, tmp_path):
     assert dict(got) == want
 
 
+@pytest.mark.parametrize("batch_bytes", [1, 1 << 30])
+def test_late_files_correct_their_hour(spark, data_root, tmp_path, batch_bytes):
+    rows = pq.read_table(f"{data_root}/sf0.01/credits.parquet")
+    folder, quarter = tmp_path / "credits.parquet", len(rows) // 4 + 1
+    folder.mkdir()
+    for arrival, part in enumerate([0, 2, 3, 1]):
+        path = folder / f"{part}.parquet"
+        pq.write_table(rows.slice(part * quarter, quarter), path)
+        os.utime(path, (arrival * 60 + 1e9, arrival * 60 + 1e9))
+    got = cs.credits_landed_per_hour(spark, str(tmp_path), str(tmp_path / "out"), batch_bytes)
+    assert bag(got) == bag(cs.credits_landed_per_hour(spark, f"{data_root}/sf0.01", str(tmp_path / "whole")))
+    assert sum(r.rows for r in got.collect()) == len(rows)
+
+
 def test_stream_person_movies_restart(spark, tables_dir, tmp_path):
     out = str(tmp_path / "pm-restart")
     first = bag(cs.stream_person_movies(spark, tables_dir, out))
