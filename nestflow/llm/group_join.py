@@ -155,16 +155,32 @@ class Group:
 
 
 def link_groups(rows: DataFrame, percent: int) -> DataFrame:
-    """Links from rows of ``group, slice, is_query, id, copies, shingles``, sorted in that order.
+    """Links from rows of ``group, slice, is_query, asks, id, copies, shingles``.
 
-    Returns ``id, other, links``: new connections with ``other``, or numbers of linked documents without.
+    Members that ask are queries to their own group as well.  Returns ``id, other, links``: new
+    connections with ``other``, or numbers of linked documents without.
     """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, members, group, found = None, [], None, []
 
-        def counted() -> list[tuple]:
-            return [(i, None, int(n)) for i, n in zip(group.ids, group.links) if n] if group else []
+        def ask(query: dict) -> None:
+            links, others = group.link(query)
+            found.extend([(query["id"], None, links)] if links else [])
+            found.extend((query["id"], other, 0) for other in others)
+
+        def open_group() -> None:
+            nonlocal group
+            group = Group(members, percent)
+            for member in members:
+                if member["asks"]:
+                    ask(member)
+
+        def close_group() -> None:
+            if members and not group:
+                open_group()
+            if group:
+                found.extend((i, None, int(n)) for i, n in zip(group.ids, group.links) if n)
 
         def result() -> pa.RecordBatch:
             ids, others, links = zip(*found) if found else ((), (), ())
@@ -174,18 +190,17 @@ def link_groups(rows: DataFrame, percent: int) -> DataFrame:
             for start in range(0, len(batch), 500):
                 for row in batch.slice(start, 500).to_pylist():
                     if (row["group"], row["slice"]) != key:
-                        found += counted()
+                        close_group()
                         key, members, group = (row["group"], row["slice"]), [], None
                     if not row["is_query"]:
                         members.append(row)
                         continue
-                    group = group or Group(members, percent)
-                    links, others = group.link(row)
-                    found += [(row["id"], None, links)] if links else []
-                    found += [(row["id"], other, 0) for other in others]
+                    if not group:
+                        open_group()
+                    ask(row)
             yield result()
             found = []
-        found += counted()
+        close_group()
         yield result()
 
     ordered = rows.repartition("group", "slice").sortWithinPartitions("group", "slice", "is_query")
@@ -244,26 +259,25 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     signed = stored(sign_sets(docs, percent), "signed")
-    sets = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "sets")
+    sets = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles")), "sets")
 
     # Signatures that at least two different sets have.
     marks = signed.join(sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), "n_shingles", F.explode("signatures").alias("mark")
+        F.col("doc_id").alias("id"), F.explode("signatures").alias("mark")
     )
     shared = stored(marks.selectExpr("*", "count(*) over (partition by mark) as sharing").where("sharing > 1"), "shared")
 
     # A set joins the group of its most widely shared signature; large groups are split.
-    chosen = shared.groupBy("id").agg(
-        F.max_by("mark", F.struct("sharing", "mark")).alias("mark"), F.first("n_shingles").alias("n_shingles")
-    )
+    chosen = shared.groupBy("id").agg(F.max_by("mark", F.struct("sharing", "mark")).alias("mark"))
+    chosen = chosen.join(sets.select("id", "copies", "n_shingles"), "id")
     parts = chosen.groupBy("mark").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
     group = F.xxhash64("mark", F.pmod(F.xxhash64("id"), "parts"))
-    placed = stored(chosen.join(parts, "mark").select("id", group.alias("group")), "placed")
+    placed = stored(chosen.join(parts, "mark").select("id", "copies", group.alias("group")), "placed")
 
-    # Queries: a set meets its own group, and later groups with which it shares a signature.
-    seen = shared.select("id", "mark").join(placed, "id")
+    # Queries: besides its own group, a set meets later groups with which it shares a signature.
+    seen = shared.select("id", "mark").join(placed.select("id", "group"), "id")
     holders = seen.select("mark", F.col("group").alias("holder")).distinct()
-    queries = stored(seen.join(holders, "mark").where("group <= holder").select("id", F.col("holder").alias("group")).distinct(), "queries")
+    queries = stored(seen.join(holders, "mark").where("group < holder").select("id", F.col("holder").alias("group")).distinct(), "queries")
 
     # Shingles of the sets found so far.  The filter spares shuffling the text of all other documents.
     marks = spark.sparkContext.broadcast(marked_places(placed))
@@ -284,13 +298,17 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").alias("id"), "text", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")
     )
-    wanted = placed.select("id").join(sets.select("id", "copies"), "id")
-    shingles = stored(texts.mapInArrow(shingled, "id bigint, shingles binary").join(wanted, "id"), "shingles")
-
-    slices = queries.groupBy("group").agg(F.ceil(F.count("*") / GROUP_QUERIES).cast("int").alias("slices"))
-    members = placed.join(slices, "group").select("group", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(False).alias("is_query"), "id")
-    asked = queries.join(slices, "group").select("group", F.pmod(F.xxhash64("id"), "slices").cast("int").alias("slice"), F.lit(True).alias("is_query"), "id")
-    found = stored(link_groups(members.unionByName(asked).join(shingles, "id"), percent), "found")
+    shingles = texts.mapInArrow(shingled, "id bigint, shingles binary")
+
+    asking = placed.select("group").unionAll(queries.select("group"))
+    slices = asking.groupBy("group").agg(F.ceil(F.count("*") / GROUP_QUERIES).cast("int").alias("slices"))
+    own = F.pmod(F.xxhash64("id"), "slices").cast("int")
+    members = placed.join(slices, "group").select(
+        "group", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(False).alias("is_query"), own.alias("own"), "id"
+    ).select("group", "slice", "is_query", F.expr("slice = own").alias("asks"), "id")
+    asked = queries.join(slices, "group").select("group", own.alias("slice"), F.lit(True).alias("is_query"), F.lit(True).alias("asks"), "id")
+    rows = members.unionByName(asked).join(placed.select("id", "copies"), "id").join(shingles, "id")
+    found = stored(link_groups(rows, percent), "found")
 
     components = connected_sets(found.where("other is not null"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
