@@ -38,6 +38,8 @@ WORD_EDGE_BEFORE = r"(?<![\p{L}\p{N}_])"
 WORD_EDGE_AFTER = r"(?![\p{L}\p{N}_])"
 # A \xNN escape that is not itself escaped (an even run of backslashes may precede it).
 HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
+# Splits text into \U escapes of valid characters, other escapes, and runs of other text.
+LONG_ESCAPE_TOKEN = r"(?s)\\(?:U(?:000[0-9a-fA-F]|0010)[0-9a-fA-F]{4}|.)?|[^\\]++"
 
 
 def whole_word(word: str) -> str:
@@ -98,6 +100,31 @@ def translate_hex_escapes(col: Column) -> Column:
     return F.regexp_replace(col, F.lit(HEX_ESCAPE), F.lit(r"$1\\u00$2"))
 
 
+def translate_long_escapes(col: Column) -> Column:
+    r"""Replace each ``\UNNNNNNNN`` escape, which JSON lacks, by its character or the form ``\uNNNN``."""
+
+    def fix(tok: Column) -> Column:
+        digits = tok.substr(3, 8)
+        character = F.when(digits.startswith("0000"), F.concat(F.lit("\\u"), digits.substr(5, 4))).otherwise(
+            F.decode(F.unhex(digits), "UTF-32")
+        )
+        return F.when(tok.startswith("\\U") & (F.length(tok) == 10), character).otherwise(tok)
+
+    fixed = F.array_join(F.transform(_tokens(col, LONG_ESCAPE_TOKEN), fix), "")
+    return F.when(col.contains("\\U"), fixed).otherwise(col)
+
+
+def escape_tabs(col: Column) -> Column:
+    """Escape tabs inside double-quoted strings and dict values, where JSON allows no raw ones."""
+
+    def fix(tok: Column) -> Column:
+        text = _is_value(tok) | tok.startswith('"')
+        return F.when(text, F.replace(tok, F.lit("\t"), F.lit("\\t"))).otherwise(tok)
+
+    fixed = F.array_join(F.transform(_tokens(col, CELL_TOKEN), fix), "")
+    return F.when(col.contains("\t"), fixed).otherwise(col)
+
+
 def replace_rules(col: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """Apply ``(pattern, replacement)`` rules in order, each to the previous result.
 

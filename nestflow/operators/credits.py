@@ -20,38 +20,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestflow.functions.text import clean_literal
+from nestflow.functions.text import clean_literal, escape_tabs, translate_long_escapes
 from nestflow.operators.aggregates import sorted_set
-from nestflow.operators.nested import LITERAL_JSON_OPTIONS
+from nestflow.operators.nested import read_json
 
-# Fields read from each credit dict, with their Spark types.  ``id`` and ``name``
-# identify the person; the others serve role and quality reports.
-PERSON_FIELDS = {"id": "int", "name": "string"}
-ROLE_FIELDS = {"job": "string", "department": "string", "credit_id": "string", "gender": "int"}
-
-
-def people_schema(extra: Sequence[str] = ()) -> str:
-    fields = dict(PERSON_FIELDS)
-    for name in extra:
-        fields[name] = ROLE_FIELDS.get(name, "string")
-    return "array<struct<" + ",".join(f"`{k}`:{v}" for k, v in fields.items()) + ">>"
+# Numbers among the fields of a credit dict; every other field is text.
+NUMBER_FIELDS = {"id", "gender", "cast_id", "order"}
 
 
 def read_people(col: Column, extra: Sequence[str] = ()) -> Column:
-    """Parse one raw cast or crew cell into ``array<struct<id, name, ...>>``.
-
-    The cell is repaired (apostrophes, ``None``, hex escapes) and parsed in the
-    JVM.  An id that is quoted, fractional or beyond 32 bits becomes null while
-    the rest of the record survives.  Null, junk, truncated text and ``True`` or
-    ``False`` literals make the whole cell null: that is what "unreadable" means.
+    """Parse one raw cast or crew cell into an array of structs: ``id``, ``name`` and the ``extra`` fields.
 
-    The reader stops at the end of the first value, so the list is read as the
-    only element of an outer one; text after it then breaks the outer list.
+    The cell is repaired (tabs, escapes, apostrophes, ``None``) and parsed in the
+    JVM.  A number that is quoted, fractional or beyond 32 bits becomes null, and
+    so does a name or other text field that holds no text, while the rest of the
+    record survives.  Null, junk, truncated text, text after the list and ``True``
+    or ``False`` literals make the whole cell null: that is what "unreadable" means.
     """
-    start = F.when(F.ltrim(col).startswith("{"), F.lit("[[")).otherwise(F.lit("["))
-    end = F.when(F.ltrim(col).startswith("{"), F.lit("]]")).otherwise(F.lit("]"))
-    lists = F.from_json(F.concat(start, clean_literal(col), end), f"array<{people_schema(extra)}>", LITERAL_JSON_OPTIONS)
-    return F.get(lists, F.lit(0))
+    fields = list(dict.fromkeys(["id", "name", *extra]))
+    # Spark would turn a number into text for a string field; a variant keeps the difference.
+    schema = ",".join(f"`{f}`:{'int' if f in NUMBER_FIELDS else 'variant'}" for f in fields)
+    people = read_json(clean_literal(escape_tabs(translate_long_escapes(col))), f"array<struct<{schema}>>")
+
+    def field(person: Column, name: str) -> Column:
+        value = person[name]
+        if name not in NUMBER_FIELDS:
+            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        return value.alias(name)
+
+    return F.transform(people, lambda p: F.when(p.isNotNull(), F.struct(*[field(p, f) for f in fields])))
 
 
 def spread_for_parse(df: DataFrame) -> DataFrame:

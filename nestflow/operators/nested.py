@@ -10,13 +10,30 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 # Reader options for Python-literal text: single quotes are on by default in Spark;
 # NaN and Infinity are not Python literals, so they must make a cell unreadable.
 LITERAL_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 
+def read_json(col: Column, schema: DataType | str, options: Mapping[str, str] | None = None) -> Column:
+    """Read a whole cell by ``schema``; an array schema also takes a lone record as a list of one.
+
+    Spark's reader stops at the end of the first value, so the value is read as the only element of an
+    outer list; text after it then breaks that list, or adds to it, and the cell is null.
+    """
+    kind = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    start, end = F.lit("["), F.lit("]")
+    if isinstance(kind, ArrayType):
+        lone = F.ltrim(col).startswith("{")
+        start, end = F.when(lone, F.lit("[[")).otherwise(start), F.when(lone, F.lit("]]")).otherwise(end)
+    opts = dict(LITERAL_JSON_OPTIONS if options is None else options)
+    values = F.from_json(F.concat(start, col, end), ArrayType(kind), opts)
+    only = F.filter(F.array(values), lambda v: F.size(v) == 1)
+    return F.get(F.get(only, F.lit(0)), F.lit(0))
+
+
 def parse_json_columns(
     df: DataFrame,
     schema: DataType | str,
@@ -30,8 +47,7 @@ def parse_json_columns(
     """
     if len(columns) != len(result_columns):
         raise ValueError("columns and result_columns must have the same length")
-    opts = dict(LITERAL_JSON_OPTIONS if options is None else options)
-    return df.withColumns({r: F.from_json(F.col(c), schema, opts) for c, r in zip(columns, result_columns)})
+    return df.withColumns({r: read_json(F.col(c), schema, options) for c, r in zip(columns, result_columns)})
 
 
 def union_arrays_col(columns: Sequence[Column], nulls: str = "propagate") -> Column:
