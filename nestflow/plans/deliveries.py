@@ -30,7 +30,7 @@ def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
     Each file's separator is whichever of comma or semicolon comes first in its
     header.
     """
-    laid = file_layouts(files, sep=None)
+    laid = file_layouts(files)
     records = write_version(records_from_layouts(laid, CREDIT_COLUMNS), f"{out_dir}/records")
     header_ok = has_columns(F.col("header"), CREDIT_COLUMNS).alias("header_ok")
     facts = cut_lineage(laid.select("path", header_ok, *record_facts()))

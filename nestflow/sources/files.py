@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestflow.sources.csv_text import credit_records
+from nestflow.sources.csv_text import Dialect, credit_records
 
 # Options for CSV with a header, quoted cells that may hold separators, doubled
 # quotes and line breaks.  Every column is read as text.
@@ -46,6 +46,6 @@ def scan_csv_files(
     return reader.csv(path)
 
 
-def scan_csv_texts(spark: SparkSession, path: str, sep: str | None = ",") -> DataFrame:
-    """Credit records from CSV files with per-file headers (see ``csv_text``)."""
-    return credit_records(read_whole_files(spark, path), sep)
+def scan_csv_texts(spark: SparkSession, path: str, dialect: Dialect | None = None) -> DataFrame:
+    """Credit records from CSV files with per-file headers, comma-separated unless told otherwise (see ``csv_text``)."""
+    return credit_records(read_whole_files(spark, path), dialect or Dialect.of())

@@ -50,11 +50,17 @@ NAME_REQUESTS_SCHEMA = StructType(
     ]
 )
 
+# One row per raw CSV file of a partner, with the dialect it is written in.
+PARTNER_FILES_SCHEMA = StructType(
+    [StructField(name, StringType()) for name in ("path", "separator", "quote", "escape", "null_marker", "content")]
+)
+
 SCHEMAS = {
     "credits": CREDITS_SCHEMA,
     "credit_revisions": CREDITS_SCHEMA,
     "credit_files": CREDIT_FILES_SCHEMA,
     "name_requests": NAME_REQUESTS_SCHEMA,
+    "partner_files": PARTNER_FILES_SCHEMA,
 }
 
 

@@ -193,3 +193,37 @@ def test_upsert_is_idempotent(spark, tables_dir, tmp_path):
     once = sorted(tuple(r) for r in deliveries.upsert_versions(spark, store, delivery).collect())
     twice = sorted(tuple(r) for r in deliveries.upsert_versions(spark, store, delivery).collect())
     assert once == twice
+
+
+def partner_records(f):
+    """Records of one partner file, read character by character."""
+    text, sep, quote, escape = f["content"], f["separator"], f["quote"], f["escape"]
+    records, cells, i = [], [], 0
+    while i < len(text):
+        cell, quoted = "", text[i] == quote
+        if quoted:
+            i += 1
+            while not (text[i] == quote and not (escape == quote and text[i + 1] == quote)):
+                i += text[i] == escape and text[i + 1] in (quote, escape)
+                cell += text[i]
+                i += 1
+            i += 1
+        else:
+            while text[i] != sep and text[i] != "\n" and text[i : i + 2] != "\r\n":
+                cell += text[i]
+                i += 1
+        cells.append(None if cell == f["null_marker"] or not (cell or quoted) else cell)
+        if text[i] != sep:
+            if cells != [None] or quoted:
+                records.append(cells)
+            cells = []
+            i += text[i] == "\r"
+        i += 1
+    at = [records[0].index(name) for name in ("id", "cast", "crew")]
+    return [(f["path"], no, *[r[k] if k < len(r) else None for k in at]) for no, r in enumerate(records[1:], 1)]
+
+
+def test_load_partner_files(spark, tables_dir, tmp_path):
+    want = Counter(r for f in brute.load(tables_dir, "partner_files") for r in partner_records(f))
+    got = files.load_partner_files(spark, tables_dir, str(tmp_path))
+    assert want and Counter(tuple(r) for r in got.collect()) == want

@@ -3,7 +3,7 @@
 import pytest
 
 from nestflow.operators import credits as C
-from nestflow.sources.csv_text import credit_records
+from nestflow.sources.csv_text import Dialect, credit_records
 from nestflow.sources.files import read_whole_files, scan_csv_files, scan_csv_texts
 from nestflow.sources.tables import read_credits
 
@@ -73,14 +73,14 @@ def test_dialect_options_replace_defaults(spark, tmp_path):
     (tmp_path / "s.csv").write_text("cast;crew;id\n[];\"[{'id': 4, 'name': 'Bo; Li'}]\";12\n", encoding="utf-8")
     df = scan_csv_files(spark, str(tmp_path), options={"sep": ";", "quote": '"', "escape": '"'})
     assert [tuple(r) for r in df.collect()] == [("[]", "[{'id': 4, 'name': 'Bo; Li'}]", "12")]
-    assert [tuple(r[2:]) for r in scan_csv_texts(spark, str(tmp_path), sep=";").collect()] == [
+    assert [tuple(r[2:]) for r in scan_csv_texts(spark, str(tmp_path), Dialect.of(";")).collect()] == [
         ("12", "[]", "[{'id': 4, 'name': 'Bo; Li'}]")
     ]
 
 
 def test_text_reader_on_odd_files(spark):
     from nestflow.plans.files import file_profiles
-    from nestflow.sources.csv_text import credit_records
+    from nestflow.sources.csv_text import Dialect, credit_records
 
     # Made up for the test: a BOM with CRLF ends, reordered columns with an extra one, a header-only
     # file, a file cut off inside a quoted cell, a semicolon file, and a file without the id column.
@@ -93,7 +93,7 @@ def test_text_reader_on_odd_files(spark):
         ("f.csv", "cast,crew\n[],[]\n"),
     ]
     df = spark.createDataFrame([(p, c) for p, c in files], "path string, content string")
-    got = sorted(tuple(r) for r in credit_records(df, sep=None).collect())
+    got = sorted(tuple(r) for r in credit_records(df).collect())
     assert got == [
         ("a.csv", 1, "1", "[{'id': 1, 'name': 'A'}]", "[]"),
         ("a.csv", 2, "2", "[]", None),
@@ -101,7 +101,7 @@ def test_text_reader_on_odd_files(spark):
         ("d.csv", 1, "3", "[]", "[]"),
         ("e.csv", 1, "4", "[]", "[]"),
     ]
-    comma_only = sorted(r.path for r in credit_records(df, sep=",").collect())
+    comma_only = sorted(r.path for r in credit_records(df, Dialect.of()).collect())
     assert comma_only == ["a.csv", "a.csv", "b.csv", "d.csv"]
     prof = {r.path: r for r in file_profiles(df).collect()}
     assert prof["a.csv"].has_bom and prof["a.csv"].crlf and prof["a.csv"].records == 2 and not prof["a.csv"].cut_off
@@ -117,5 +117,5 @@ def test_any_separator_and_stray_quotes(spark, sep):
     lines = [["id", "cast", "crew"], ["1", 'a "b" c"', "[]"], ["2", f'"x{sep}""y"""', ""], ["3", "", "z"]]
     content = "\n".join(sep.join(cells) for cells in lines) + "\n"
     files = spark.createDataFrame([("f", content)], "path string, content string")
-    rows = sorted(tuple(r)[2:] for r in credit_records(files, sep).collect())
+    rows = sorted(tuple(r)[2:] for r in credit_records(files, Dialect.of(sep)).collect())
     assert rows == [("1", 'a "b" c"', "[]"), ("2", f'x{sep}"y"', None), ("3", None, "z")]
