@@ -203,11 +203,24 @@ def invert_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def lookup_by_profiles(names: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``lookup_people`` computed from ``person_profiles`` in a single pass over the credits."""
+    """``lookup_people`` read off ``person_profiles``."""
     wanted = names.select("person_name").where(F.col("person_name").isNotNull()).distinct()
     return invert_profiles(profiles).join(wanted, "person_name").select("person_name", "person_id", "movie_ids")
 
 
+def lookup_by_edges(names: DataFrame, edges: DataFrame) -> DataFrame:
+    """``lookup_people`` straight from stored credit edges.
+
+    Names are matched to ids first, without any movies; movies are then gathered for the matched ids only.
+    """
+    wanted = names.select("person_name").where(F.col("person_name").isNotNull()).distinct()
+    spellings = edges.where("person_id is not null").select("person_name", "person_id").distinct()
+    matches = spellings.join(wanted, "person_name")
+    credited = edges.join(matches.select("person_id").distinct(), "person_id", "left_semi")
+    movies = credited.groupBy("person_id").agg(sorted_set("movie_id").alias("movie_ids"))
+    return matches.join(movies, "person_id").select("person_name", "person_id", "movie_ids")
+
+
 def lookup_literal_names(profiles: DataFrame, names: Sequence[str]) -> DataFrame:
     """``lookup_people`` for a short list of literal names: a filter instead of a join.
 
@@ -244,14 +257,15 @@ def lookup_people(names: DataFrame, names_idx: DataFrame, movies: DataFrame) ->
 def side_credits(parsed: DataFrame, keep: Sequence[str] = ("movie_id",), fields: Sequence[str] = ("id", "name")) -> DataFrame:
     """One row per credit dict of records whose cast and crew are both readable.
 
-    ``side`` is ``cast`` or ``crew``; ``fields`` are projected from each dict.
+    ``side`` is ``cast`` or ``crew``; ``fields`` are projected from each dict.  Among them, ``position``
+    is the dict's place in its cell, from 0.
     """
 
     def tag(side: str, arr: str) -> Column:
-        return F.transform(F.col(arr), lambda p: F.struct(F.lit(side).alias("side"), p.alias("d")))
+        return F.transform(F.col(arr), lambda p, i: F.struct(F.lit(side).alias("side"), i.alias("position"), p.alias("d")))
 
     both = F.when(F.col("cast_people").isNotNull() & F.col("crew_people").isNotNull(),
                   F.concat(tag("cast", "cast_people"), tag("crew", "crew_people")))
     return parsed.select(*keep, F.explode(both).alias("c")).select(
-        *keep, F.col("c.side").alias("side"), *[F.col("c.d")[f].alias(f) for f in fields]
+        *keep, F.col("c.side").alias("side"), *[F.col("c.position" if f == "position" else f"c.d.{f}").alias(f) for f in fields]
     )

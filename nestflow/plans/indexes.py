@@ -51,7 +51,26 @@ def person_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every distinct requested name with the people credited under it and their movies."""
-    return C.lookup_by_profiles(read_name_requests(spark, tables_dir), person_profiles(spark, tables_dir))
+    return C.lookup_by_edges(read_name_requests(spark, tables_dir), cut_lineage(credit_edges(spark, tables_dir)))
+
+
+#: Columns of a single credit; the cells call two of them otherwise.
+CREDIT_FIELDS = [
+    "position", "credit_id", "id", "name", "gender", "cast_id", "character", "order", "department", "job", "profile_path",
+]
+
+
+def typed_credits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed row per single credit, with every delivered field, written as a table for analysts.
+
+    Only records whose cast and crew are both readable count; repeated records repeat their credits.
+    The table goes under ``out_dir``, or a fresh folder in the session's checkpoint folder.
+    """
+    kept = ("movie_id", "dumped_at")
+    parsed = C.parsed_credits(read_credits(spark, tables_dir), extra=CREDIT_FIELDS[1:], keep=kept)
+    credits = C.side_credits(parsed, keep=kept, fields=CREDIT_FIELDS)
+    renamed = credits.withColumnsRenamed({"id": "person_id", "order": "billing"})
+    return spark.read.parquet(write_version(renamed, f"{out_dir or scratch_path(spark, 'typed-credits')}/credits"))
 
 
 def answer_name_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +84,7 @@ def answer_name_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     its requests.
     """
     requests = read_name_requests(spark, tables_dir)
-    answers = cut_lineage(C.lookup_by_profiles(requests, person_profiles(spark, tables_dir)))
+    answers = cut_lineage(C.lookup_by_edges(requests, cut_lineage(credit_edges(spark, tables_dir))))
     asked = requests.select("request_id", "person_name").where(F.col("person_name").isNotNull())
     return join_split_hot(asked, answers, "person_name").select(
         "request_id", "person_name", "person_id", "movie_ids"

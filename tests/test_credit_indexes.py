@@ -1,7 +1,10 @@
 """The edge build and the three person indexes, checked against plain-Python versions."""
 
+from collections import Counter
+
 import brute
 import pytest
+from literal_reader import person_id, person_name, read_cell
 from pyspark.sql import functions as F
 
 from nestflow.versioned import read_latest
@@ -164,3 +167,20 @@ def test_serving_from_written_indexes(spark, tables_dir, tmp_path):
     direct = indexes.lookup_people(spark, tables_dir)
     key = lambda r: (r.person_name, r.person_id, tuple(r.movie_ids))
     assert sorted(map(key, served.collect())) == sorted(map(key, direct.collect()))
+
+
+def test_typed_credits(spark, tables_dir, credits, tmp_path):
+    def value(d, key):
+        number = key in ("id", "gender", "cast_id", "order")
+        return person_id({"id": d.get(key)}) if number else person_name({"name": d.get(key)})
+
+    keys = indexes.CREDIT_FIELDS[1:]
+    want = Counter()
+    for row in credits:
+        cells = {side: read_cell(row[side]) for side in ("cast", "crew")}
+        if None not in cells.values():
+            want.update(
+                (row["movie_id"], side, i, *[value(d, k) for k in keys]) for side, cell in cells.items() for i, d in enumerate(cell)
+            )
+    got = indexes.typed_credits(spark, tables_dir, str(tmp_path)).drop("dumped_at")
+    assert want and Counter(tuple(r) for r in got.collect()) == want
