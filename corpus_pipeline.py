@@ -31,8 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = join_similar(docs).where("doc_id = component_id").select("doc_id")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Near copies have four in five of their runs of five words in common.
+    """
+    first = join_similar(docs, percent=80, length=5).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi")
 
 

@@ -29,17 +29,17 @@ from nestflow.session import cut_lineage, scratch_path
 GROUP_SHINGLES = 2_000_000
 #: Query sets that one task holds against a group.
 GROUP_QUERIES = 20_000
-#: Parts that may be empty in both of two similar sets without hiding their similarity.
+#: Parts that may be empty in both of two similar sets without hiding their similarity, at least.
 SPARE_PARTS = 2
 #: Places of the filter that marks documents with possible partners: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
 
 
-def shingle_set(text: bytes, hashes: WordHashes) -> np.ndarray:
-    """The sorted hashes of a text's distinct 3-word shingles; fewer words are one shingle, none are none."""
+def shingle_set(text: bytes, hashes: WordHashes, length: int) -> np.ndarray:
+    """The sorted hashes of a text's distinct shingles of ``length`` words; fewer words are one shingle, none are none."""
     words = hashes.array(text.lower().split())
-    if len(words) >= 3:
-        return np.unique(shingle_hashes(words))
+    if len(words) >= length:
+        return np.unique(shingle_hashes(words, length))
     return np.array([np.sum(words * MIX[: len(words)]) + np.uint64(len(words))], np.uint64) if len(words) else words
 
 
@@ -58,7 +58,8 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     Sets of up to m shingles each differ in at most d = 2m(100-percent)/(100+percent) shingles.  Dealt
     into d + 1 parts, one part at least is the same.  A set signs for its own size class, and for the
     next if a similar set could be that large.  Parts without shingles would make strangers meet, so
-    they sign only for sets with more than ``SPARE_PARTS`` of them, for which there are extra parts.
+    they sign only for sets with more of them than there are spare parts.  The lower ``percent``, the
+    fewer shingles a part has and the more parts are empty, so the spare ones are a share of all.
     """
     size, found = len(shingles), []
     low, high = size_class(size)
@@ -69,18 +70,19 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         differing = 2 * (high - 1) * (100 - percent) // (100 + percent)
         if not differing:
             continue  # only equal sets are that similar
-        parts = differing + 1 + SPARE_PARTS
+        spare = SPARE_PARTS + differing * (100 - percent) ** 2 // 1600
+        parts = differing + 1 + spare
         part = ((shingles >> np.uint64(17)) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part, (shingles ^ (shingles >> np.uint64(31))) * MIX[1])
         sizes = np.full(parts, low, np.uint64)
         marks = (sums ^ (sums >> np.uint64(29))) * MIX[0] + np.arange(parts, dtype=np.uint64) * MIX[2] + sizes * MIX[1]
         filled = np.bincount(part, minlength=parts) > 0
-        found.append(marks[filled] if (~filled).sum() <= SPARE_PARTS else marks)
+        found.append(marks[filled] if (~filled).sum() <= spare else marks)
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def sign_sets(docs: DataFrame, percent: int) -> DataFrame:
+def sign_sets(docs: DataFrame, percent: int, length: int) -> DataFrame:
     """``doc_id, n_shingles, digest, signatures`` of every text; the digest of an empty set is null."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +92,7 @@ def sign_sets(docs: DataFrame, percent: int) -> DataFrame:
                 part = batch.slice(start, 1000)
                 sizes, digests, signed = [], [], []
                 for text in raw_texts(part["text"]):
-                    shingles = shingle_set(text, hashes)
+                    shingles = shingle_set(text, hashes, length)
                     sizes.append(len(shingles))
                     digests.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                     signed.append(signatures(shingles, percent).astype(np.int64) if len(shingles) else np.zeros(0, np.int64))
@@ -246,9 +248,10 @@ def filter_place(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
 
-def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
+def join_similar(docs: DataFrame, percent: int = 90, length: int = 3) -> DataFrame:
     """One row per document of ``doc_id, text``: ``n_shingles, component_id, n_links``.
 
+    Two documents are linked if their shingles of ``length`` words have a similarity of ``percent`` or more.
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document's own included, and
     ``n_links`` the number of documents linked to it.  Null and empty texts link to nothing.
     """
@@ -258,7 +261,7 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    signed = stored(sign_sets(docs, percent), "signed")
+    signed = stored(sign_sets(docs, percent, length), "signed")
     sets = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles")), "sets")
 
     # Signatures that at least two different sets have.
@@ -291,7 +294,7 @@ def join_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
             chosen = batch.filter(pa.array(marked))
             for start in range(0, len(chosen), 500):
                 part = chosen.slice(start, 500)
-                shingles = pa.array([shingle_set(t, hashes).tobytes() for t in raw_texts(part["text"])], pa.binary())
+                shingles = pa.array([shingle_set(t, hashes, length).tobytes() for t in raw_texts(part["text"])], pa.binary())
                 yield pa.RecordBatch.from_arrays([part["id"], shingles], ["id", "shingles"])
 
     place = filter_place("doc_id")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Odd multipliers that turn the hashes of neighbouring words into one hash of the sequence.
-MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], dtype=np.uint64)
 
 
 def raw_texts(column: pa.Array) -> Iterator[bytes]:
@@ -38,6 +38,10 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-def shingle_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each run of three neighbouring words."""
-    return hashes[:-2] * MIX[0] + hashes[1:-1] * MIX[1] + hashes[2:] * MIX[2]
+def shingle_hashes(hashes: np.ndarray, length: int = 3) -> np.ndarray:
+    """A hash for each run of ``length`` neighbouring words, five at most."""
+    runs = max(len(hashes) - length + 1, 0)
+    found = np.zeros(runs, np.uint64)
+    for place in range(length):
+        found += hashes[place : place + runs] * MIX[place]
+    return found

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from nestflow.llm import (
     byte_pairs, context_model, decontamination, group_join, neighbour_quality, page_text, quality_trees, token_files, toxicity, url_rules,
 )
@@ -26,21 +27,31 @@ def words(text):
     return (text or "").encode().lower().split()
 
 
-def test_similar_documents_match_every_pair(spark):
+@pytest.mark.parametrize("settings, percent, length", [({}, 90, 3), ({"percent": 80, "length": 5}, 80, 5)])
+def test_similar_documents_match_every_pair(spark, settings, percent, length):
     base = [f"w{i}" for i in range(120)]
     texts = ODD_TEXTS + [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(0, 120, 7)] + [" ".join(base), " ".join(base[:110])]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    sets = [frozenset(zip(w, w[1:], w[2:])) if len(w) > 2 else frozenset([tuple(w)] if w else []) for w in map(words, texts)]
+    runs = lambda w: zip(*(w[i:] for i in range(length)))
+    sets = [frozenset(runs(w)) if len(w) >= length else frozenset([tuple(w)] if w else []) for w in map(words, texts)]
     component, links = list(range(len(sets))), [0] * len(sets)
     for a, b in combinations(range(len(sets)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             links[a], links[b] = links[a] + 1, links[b] + 1
             old, new = max(component[a], component[b]), min(component[a], component[b])
             component = [new if c == old else c for c in component]
     assert max(links) > 3
     want = {(i, len(s), component[i], links[i]) for i, s in enumerate(sets)}
-    assert {tuple(r) for r in group_join.join_similar(docs).collect()} == want
-    assert group_join.join_similar(docs.limit(0)).count() == 0
+    assert {tuple(r) for r in group_join.join_similar(docs, **settings).collect()} == want
+    assert group_join.join_similar(docs.limit(0), **settings).count() == 0
+
+
+def test_training_text_keeps_one_of_each_group_of_near_copies(spark):
+    base = [f"w{i}" for i in range(200)]
+    changed = [f"new{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(base)]
+    texts = [" ".join(base), " ".join(changed), " ".join(base[100:] + base[:40])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
 def test_long_chain_is_one_component(spark):
