@@ -205,7 +205,8 @@ def link_groups(rows: DataFrame, percent: int) -> DataFrame:
         close_group()
         yield result()
 
-    ordered = rows.repartition("group", "slice").sortWithinPartitions("group", "slice", "is_query")
+    # Members must stand in the same order in every slice: of two that ask in different ones, the later counts the link.
+    ordered = rows.repartition("group", "slice").sortWithinPartitions("group", "slice", "is_query", "id")
     return ordered.mapInArrow(join, "id bigint, other bigint, links bigint")
 
 

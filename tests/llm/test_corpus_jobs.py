@@ -46,6 +46,16 @@ def test_similar_documents_match_every_pair(spark, settings, percent, length):
     assert group_join.join_similar(docs.limit(0), **settings).count() == 0
 
 
+def test_members_asking_in_different_slices_are_linked_once(spark):
+    shingles = np.arange(50, dtype=np.uint64).tobytes()
+    # Each slice gets its own asking member first.
+    rows = [(7, part, False, part == i, i, 1, shingles) for part in range(3) for i in sorted(range(3), key=lambda i: i != part)]
+    table = spark.createDataFrame(rows, "group long, slice int, is_query boolean, asks boolean, id long, copies long, shingles binary")
+    found = group_join.link_groups(table.coalesce(1), 90).collect()
+    assert {i: sum(r.links for r in found if r.id == i) for i in range(3)} == {0: 2, 1: 2, 2: 2}
+    assert {r.component for r in group_join.connected_sets(spark.createDataFrame([r for r in found if r.other is not None], "id long, other long, links long")).collect()} == {0}
+
+
 def test_training_text_keeps_one_of_each_group_of_near_copies(spark):
     base = [f"w{i}" for i in range(200)]
     changed = [f"new{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(base)]
