@@ -64,6 +64,12 @@ def test_training_text_keeps_one_of_each_group_of_near_copies(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
+def test_documents_without_an_id_stay_in_the_training_text(spark):
+    rows = [(1, "one two three"), (2, "one two three"), (None, "a text of its own"), (None, "and one more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == ["a text of its own", "and one more", "one two three"]
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.range(1, 200).selectExpr("id", "id - 1 as other")
     assert {r.component for r in group_join.connected_sets(edges).collect()} == {0}
