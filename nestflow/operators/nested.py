@@ -24,13 +24,17 @@ def read_json(col: Column, schema: DataType | str, options: Mapping[str, str] |
     outer list; text after it then breaks that list, or adds to it, and the cell is null.
     """
     kind = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    start, end = F.lit("["), F.lit("]")
-    if isinstance(kind, ArrayType):
-        lone = F.ltrim(col).startswith("{")
-        start, end = F.when(lone, F.lit("[[")).otherwise(start), F.when(lone, F.lit("]]")).otherwise(end)
     opts = dict(LITERAL_JSON_OPTIONS if options is None else options)
-    values = F.from_json(F.concat(start, col, end), ArrayType(kind), opts)
-    only = F.filter(F.array(values), lambda v: F.size(v) == 1)
+
+    def read(text: Column) -> Column:
+        start, end = F.lit("["), F.lit("]")
+        if isinstance(kind, ArrayType):
+            lone = F.ltrim(text).startswith("{")
+            start, end = F.when(lone, F.lit("[[")).otherwise(start), F.when(lone, F.lit("]]")).otherwise(end)
+        return F.from_json(F.concat(start, text, end), ArrayType(kind), opts)
+
+    # As the element of a list, the text is computed once, however often it is used.
+    only = F.filter(F.transform(F.array(col), read), lambda v: F.size(v) == 1)
     return F.get(F.get(only, F.lit(0)), F.lit(0))
 
 
