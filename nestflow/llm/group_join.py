@@ -29,8 +29,12 @@ from nestflow.session import cut_lineage, scratch_path
 GROUP_SHINGLES = 2_000_000
 #: Query sets that one task holds against a group.
 GROUP_QUERIES = 20_000
-#: Parts that may be empty in both of two similar sets without hiding their similarity, at least.
+#: Pairs of an asking set and a member that one task compares.
+GROUP_PAIRS = 10_000_000
+#: Parts that two similar sets have the same beyond the one that they must, at least.
 SPARE_PARTS = 2
+#: Size classes told apart by the lowest bits of a mark; more than a set can sign for.
+CLASS_PLACES = 16
 #: Places of the filter that marks documents with possible partners: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
 
@@ -44,63 +48,76 @@ def shingle_set(text: bytes, hashes: WordHashes, length: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=None)
-def size_class(size: int) -> tuple[int, int]:
-    """The first size of the class that ``size`` is in, and that of the next class; classes grow by half."""
-    low = 1
+def size_class(size: int) -> tuple[int, int, int]:
+    """The number of the class that ``size`` is in, its first size and that of the next class; classes grow by half."""
+    number, low = 0, 1
     while (high := max(low + 1, low * 3 // 2)) <= size:
-        low = high
-    return low, high
+        number, low = number + 1, high
+    return number, low, high
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of which two sets with a similarity of ``percent`` or more always share one.
+def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Marks of a set, and for each size class how many of them it shares with any similar set at least.
 
-    Sets of up to m shingles each differ in at most d = 2m(100-percent)/(100+percent) shingles.  Dealt
-    into d + 1 parts, one part at least is the same.  A set signs for its own size class, and for the
-    next if a similar set could be that large.  Parts without shingles would make strangers meet, so
-    they sign only for sets with more of them than there are spare parts.  The lower ``percent``, the
-    fewer shingles a part has and the more parts are empty, so the spare ones are a share of all.
+    Sets of s and t shingles with a similarity of ``percent`` or more differ in at most
+    (s+t)(100-percent)/(100+percent) of them.  Dealt into more parts than that, all parts without a
+    differing shingle are the same in both.  A set signs its parts for its own size class and for each
+    larger one that a similar set could be in.  A part without shingles would make strangers meet, so
+    such parts sign only if there are so many that the others needn't agree.
+
+    The lowest bits of a mark are the place of its class in the second result.
     """
-    size, found = len(shingles), []
-    low, high = size_class(size)
-    classes = [(low, high)]
-    if 100 * size >= percent * high:
-        classes.append(size_class(high))
-    for low, high in classes:
+    size, found, needed = len(shingles), [], [0] * CLASS_PLACES
+    number, low, high = size_class(size)
+    while True:
+        largest = min(high - 1, 100 * size // percent)
         differing = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        if not differing:
-            continue  # only equal sets are that similar
-        spare = SPARE_PARTS + differing * (100 - percent) ** 2 // 1600
-        parts = differing + 1 + spare
-        part = ((shingles >> np.uint64(17)) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part, (shingles ^ (shingles >> np.uint64(31))) * MIX[1])
-        sizes = np.full(parts, low, np.uint64)
-        marks = (sums ^ (sums >> np.uint64(29))) * MIX[0] + np.arange(parts, dtype=np.uint64) * MIX[2] + sizes * MIX[1]
-        filled = np.bincount(part, minlength=parts) > 0
-        found.append(marks[filled] if (~filled).sum() <= spare else marks)
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        if differing:  # otherwise only equal sets are that similar
+            parts = differing + 1 + SPARE_PARTS + differing * (100 - percent) ** 3 // 40000
+            part = ((shingles >> np.uint64(17)) % np.uint64(parts)).astype(np.int64)
+            sums = np.zeros(parts, np.uint64)
+            np.add.at(sums, part, (shingles ^ (shingles >> np.uint64(31))) * MIX[1])
+            marks = (sums ^ (sums >> np.uint64(29))) * MIX[0] + (np.arange(parts, dtype=np.uint64) + np.uint64(low << 32)) * MIX[2]
+            filled = np.bincount(part, minlength=parts) > 0
+            agreeing = parts - (size + largest) * (100 - percent) // (100 + percent) - int((~filled).sum())
+            marks = marks[filled] if agreeing > 0 else marks
+            place = number % CLASS_PLACES
+            found.append(marks // np.uint64(CLASS_PLACES) * np.uint64(CLASS_PLACES) + np.uint64(place))
+            needed[place] = max(agreeing, 1)
+        if 100 * size < percent * high:
+            return np.concatenate(found) if found else np.zeros(0, np.uint64), needed
+        number, low, high = size_class(high)
+
+
+SIGNED = "doc_id bigint, n_shingles bigint, digest binary, needed array<int>, signatures array<bigint>"
+
+
+def set_digest(shingles: np.ndarray) -> bytes | None:
+    return blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
 
 def sign_sets(docs: DataFrame, percent: int, length: int) -> DataFrame:
-    """``doc_id, n_shingles, digest, signatures`` of every text; the digest of an empty set is null."""
+    """``doc_id, n_shingles, digest, needed, signatures`` of every text; the digest of an empty set is null."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                sizes, digests, signed = [], [], []
+                sizes, digests, needed, signed = [], [], [], []
                 for text in raw_texts(part["text"]):
                     shingles = shingle_set(text, hashes, length)
+                    marks, least = signatures(shingles, percent) if len(shingles) else (shingles, [])
                     sizes.append(len(shingles))
-                    digests.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-                    signed.append(signatures(shingles, percent).astype(np.int64) if len(shingles) else np.zeros(0, np.int64))
+                    digests.append(set_digest(shingles))
+                    needed.append(least)
+                    signed.append(marks.astype(np.int64))
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signed, pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "digest", "signatures"])
+                    part["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                    pa.array(needed, pa.list_(pa.int32())), pa.array(signed, pa.list_(pa.int64())),
+                ], ["doc_id", "n_shingles", "digest", "needed", "signatures"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, n_shingles bigint, digest binary, signatures array<bigint>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNED)
 
 
 class Group:
@@ -231,9 +248,9 @@ def connected_sets(edges: DataFrame) -> DataFrame:
         links = cut_lineage(near.select("e.a", F.col("e.m").alias("b")).where("a <> b").distinct())
 
 
-def marked_places(ids: DataFrame) -> np.ndarray:
-    """Bits at the hashed places of all ``id``; others may share a place, but no id is missing."""
-    place = ids.select(filter_place("id").alias("place"))
+def marked_places(docs: DataFrame) -> np.ndarray:
+    """Bits at the hashed places of all ``doc_id``; others may share a place, but no id is missing."""
+    place = docs.select(filter_place("doc_id").alias("place"))
     rows = (
         place.groupBy(F.bitmap_bucket_number("place").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
@@ -250,11 +267,12 @@ def filter_place(column: str) -> Column:
 
 
 def join_similar(docs: DataFrame, percent: int = 90, length: int = 3) -> DataFrame:
-    """One row per document of ``doc_id, text``: ``n_shingles, component_id, n_links``.
+    """One row per row of ``doc_id, text``: ``n_shingles, component_id, n_links``.
 
     Two documents are linked if their shingles of ``length`` words have a similarity of ``percent`` or more.
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document's own included, and
-    ``n_links`` the number of documents linked to it.  Null and empty texts link to nothing.
+    ``n_links`` the number of documents linked to it.  Null and empty texts link to nothing.  Each row is
+    a document of its own, also if its ``doc_id`` is null or repeated; a null is never the smallest id.
     """
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "similar-documents")
 
@@ -262,26 +280,30 @@ def join_similar(docs: DataFrame, percent: int = 90, length: int = 3) -> DataFra
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    signed = stored(sign_sets(docs, percent, length), "signed")
-    sets = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles")), "sets")
-
-    # Signatures that at least two different sets have.
-    marks = signed.join(sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), F.explode("signatures").alias("mark")
-    )
-    shared = stored(marks.selectExpr("*", "count(*) over (partition by mark) as sharing").where("sharing > 1"), "shared")
-
-    # A set joins the group of its most widely shared signature; large groups are split.
-    chosen = shared.groupBy("id").agg(F.max_by("mark", F.struct("sharing", "mark")).alias("mark"))
-    chosen = chosen.join(sets.select("id", "copies", "n_shingles"), "id")
+    # Rows are numbered when stored, so the numbers stay the same for all that follows.
+    signed = stored(sign_sets(docs, percent, length).withColumn("row", F.monotonically_increasing_id()), "signed")
+    sets = stored(signed.where("digest is not null").groupBy("digest").agg(
+        F.min("row").alias("id"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles")), "sets")
+
+    # Marks that at least two different sets have, of sets that have enough of them.
+    marks = signed.join(sets.select(F.col("id").alias("row")), "row", "left_semi").select(F.col("row").alias("id"), F.explode("signatures").alias("mark"))
+    place = F.pmod("mark", F.lit(CLASS_PLACES)).cast("int").alias("place")
+    common = stored(marks.selectExpr("*", "count(*) over (partition by mark) as sharing").where("sharing > 1").select("*", place), "common")
+    needed = signed.select(F.col("row").alias("id"), F.posexplode("needed").alias("place", "needed")).where("needed > 0")
+    enough = common.groupBy("id", "place").count().join(needed, ["id", "place"]).where("count >= needed").select("id", "place", "needed")
+    shared = stored(common.join(enough, ["id", "place"]), "shared")
+
+    # A set joins the group of its most widely shared mark; large groups are split.
+    chosen = shared.groupBy("id").agg(F.max_by("mark", F.struct("sharing", "mark")).alias("mark")).join(sets, "id")
     parts = chosen.groupBy("mark").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
     group = F.xxhash64("mark", F.pmod(F.xxhash64("id"), "parts"))
-    placed = stored(chosen.join(parts, "mark").select("id", "copies", group.alias("group")), "placed")
+    placed = stored(chosen.join(parts, "mark").select("id", "doc_id", "digest", "copies", group.alias("group")), "placed")
 
-    # Queries: besides its own group, a set meets later groups with which it shares a signature.
-    seen = shared.select("id", "mark").join(placed.select("id", "group"), "id")
+    # Queries: besides its own group, a set meets later groups that have enough of its marks.
+    seen = shared.join(placed.select("id", "group"), "id")
     holders = seen.select("mark", F.col("group").alias("holder")).distinct()
-    queries = stored(seen.join(holders, "mark").where("group < holder").select("id", F.col("holder").alias("group")).distinct(), "queries")
+    met = seen.join(holders, "mark").where("group < holder").groupBy("id", "holder", "place").agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
+    queries = stored(met.where("n >= needed").select("id", F.col("holder").alias("group")).distinct(), "queries")
 
     # Shingles of the sets found so far.  The filter spares shuffling the text of all other documents.
     marks = spark.sparkContext.broadcast(marked_places(placed))
@@ -294,33 +316,32 @@ def join_similar(docs: DataFrame, percent: int = 90, length: int = 3) -> DataFra
             marked = marks.value[bucket * 4096 + bit // 8] >> (bit % 8) & 1 > 0
             chosen = batch.filter(pa.array(marked))
             for start in range(0, len(chosen), 500):
-                part = chosen.slice(start, 500)
-                shingles = pa.array([shingle_set(t, hashes, length).tobytes() for t in raw_texts(part["text"])], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["id"], shingles], ["id", "shingles"])
+                found = [shingle_set(t, hashes, length) for t in raw_texts(chosen.slice(start, 500)["text"])]
+                digests, shingles = pa.array(map(set_digest, found), pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([digests, shingles], ["digest", "shingles"])
 
     place = filter_place("doc_id")
-    texts = docs.where("doc_id is not null").select(
-        F.col("doc_id").alias("id"), "text", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")
-    )
-    shingles = texts.mapInArrow(shingled, "id bigint, shingles binary")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").select(
+        "text", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    shingles = texts.mapInArrow(shingled, "digest binary, shingles binary").groupBy("digest").agg(F.first("shingles").alias("shingles"))
 
-    asking = placed.select("group").unionAll(queries.select("group"))
-    slices = asking.groupBy("group").agg(F.ceil(F.count("*") / GROUP_QUERIES).cast("int").alias("slices"))
+    asking = placed.select("group", F.lit(1).alias("member")).unionAll(queries.select("group", F.lit(0)))
+    slices = asking.groupBy("group").agg(F.greatest(
+        F.ceil(F.count("*") / GROUP_QUERIES), F.ceil(F.count("*") * F.sum("member") / GROUP_PAIRS)).cast("int").alias("slices"))
     own = F.pmod(F.xxhash64("id"), "slices").cast("int")
     members = placed.join(slices, "group").select(
         "group", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(False).alias("is_query"), own.alias("own"), "id"
     ).select("group", "slice", "is_query", F.expr("slice = own").alias("asks"), "id")
     asked = queries.join(slices, "group").select("group", own.alias("slice"), F.lit(True).alias("is_query"), F.lit(True).alias("asks"), "id")
-    rows = members.unionByName(asked).join(placed.select("id", "copies"), "id").join(shingles, "id")
+    rows = members.unionByName(asked).join(placed.select("id", "copies", "digest"), "id").join(shingles, "digest").drop("digest")
     found = stored(link_groups(rows, percent), "found")
 
-    components = connected_sets(found.where("other is not null"))
+    # Components are known by their first row; what is asked for is their smallest doc_id.
+    components = stored(connected_sets(found.where("other is not null")), "components")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    labelled = sets.join(components, "id", "left").join(links, "id", "left").select(
-        "digest",
-        F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
+    labelled = sets.join(components, "id", "left").join(links, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labelled = labelled.join(names, "component").select("digest", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.select("doc_id", "n_shingles", "digest").join(labelled, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
