@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -116,6 +117,12 @@ class Codec(dict):
         return b"".join(map(self.vocabulary.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def task_codec(tokenizer_json: str) -> Codec:
+    """The codec of this Python worker, which later batches and tasks of the same job find filled."""
+    return Codec(Vocabulary.parse(tokenizer_json))
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file, read where the job is planned and sent along with its tasks."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -127,7 +134,7 @@ def _codec_column(column: str | Column, tokenizer_json: str, kind: str, convert)
 
     @F.arrow_udf(kind)
     def run(values: pa.Array) -> pa.Array:
-        return convert(Codec(Vocabulary.parse(shared.value)), values)
+        return convert(task_codec(shared.value), values)
 
     return run(column)
 

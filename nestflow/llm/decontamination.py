@@ -1,13 +1,13 @@
 """Benchmark passages in a corpus, found by winnowed fingerprints.
 
-Both sides are cut into words.  Of every four neighbouring 8-word hashes the smallest is the
-fingerprint of the 11 words they span, so two texts that share a longer passage always share its
-fingerprints.  Document positions meet the benchmark's fingerprints first; only those that hit are
-extended to a whole window of words and confirmed, and the windows found are merged into the
-stretch of words they cover.
-
-Everything is a column expression over arrays or a join with the benchmark's small tables.  Each
-array step is a column of its own, because an expression used twice would be computed twice.
+Both sides are cut into words.  Of every six neighbouring 8-word hashes the smallest is kept as a
+fingerprint, once for as long as it stays the smallest.  Two texts that share a window of 13 words
+always share its fingerprint.  Documents meet the benchmark's fingerprints first; only those that hit
+are extended to their whole windows, and the windows found are merged into the words they cover.
+
+Everything is a column expression over arrays or a join with the benchmark's tables.  Each array step
+is a column of its own, because an expression used twice would be computed twice.  Arrays are exploded
+with their empty ones for the same reason: the optimizer would test before whether they are empty.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from nestflow.llm.tables import read_corpus
 from nestflow.llm.url_rules import LOWER, UPPER
-from nestflow.session import cut_lineage
+from nestflow.session import scratch_path
 
 WINDOW = 13
-#: Rows of benchmark windows (16 bytes and a few item ids each) up to which they are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+#: Words of a fingerprint; the smallest of all that a window holds is kept.
+GRAM = 8
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -43,49 +43,45 @@ def _pairwise(array: str, step: int, merge) -> Column:
     return F.zip_with(F.slice(array, F.lit(1), rest), F.slice(array, F.lit(step + 1), rest), merge)
 
 
-def window_rows(texts: DataFrame, length: int) -> DataFrame:
-    """A row per window of ``length`` words: position from 0, ``fingerprint`` and ``window`` (hashes).
-
-    ``texts`` has ``words``, which is dropped; a text with fewer words keeps one row without position.
-    Windows of ``WINDOW`` words carry the winnowed fingerprint of their first 11 words.  Shorter ones
-    cannot be winnowed without losing matches, so each is its own fingerprint.
-    """
-    size, grams = 1, texts.withColumn("grams", F.col("words"))
+def gram_hashes(texts: DataFrame, name: str, length: int) -> DataFrame:
+    """Add the column ``name``: a hash for each run of ``length`` of the ``words``."""
+    size, grams = 1, texts.withColumn(name, F.transform("words", lambda w: F.xxhash64(w, F.lit(length))))
     while 2 * size <= length:
-        grams = grams.withColumn("grams", _pairwise("grams", size, lambda a, b: F.xxhash64(a, b)))
+        grams = grams.withColumn(name, _pairwise(name, size, lambda a, b: F.xxhash64(a, b)))
         size *= 2
-    # Two overlapping runs of `size` words are equal exactly if the whole window is.
-    overlap = length - size
-    whole = _pairwise("grams", overlap, lambda a, b: F.xxhash64(a, b))
-    grams = grams.withColumn("whole", whole if overlap or size > 1 else F.transform("grams", lambda a: F.xxhash64(a)))
-    if length == WINDOW:
-        for step in (1, 2):
-            grams = grams.withColumn("grams", _pairwise("grams", step, lambda a, b: F.least(a, b)))
-    else:
-        grams = grams.withColumn("grams", F.col("whole"))
-    n = F.size("whole")
-    pairs = F.zip_with(F.slice("grams", F.lit(1), n), "whole", lambda a, b: F.struct(a.alias("fingerprint"), b.alias("window")))
-    kept = [c for c in texts.columns if c != "words"]
-    return grams.select(*kept, F.posexplode_outer(pairs).alias("position", "pair")).select(*kept, "position", "pair.*")
+    # Two overlapping runs of `size` words are equal exactly if the whole run is.
+    return grams.withColumn(name, _pairwise(name, length - size, lambda a, b: F.xxhash64(a, b))) if length > size else grams
 
 
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """The distinct windows of all items: length, fingerprint, window and the ids of the items that hold it.
+def fingerprints(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Replace ``words`` by ``prints``: what a text shares with any other that has a window of one of ``lengths`` words in common.
 
-    An item of fewer than ``WINDOW`` words, but not none, is one window.  An item without an id still
-    marks document words as hit.
+    Windows of ``WINDOW`` words are winnowed.  Shorter ones can't be without losing matches, so each is its own fingerprint.
     """
-    items = benchmark.select("item_id", text_words(F.col("text")).alias("words")).withColumn(
-        "length", F.least(F.size("words"), F.lit(WINDOW))
-    )
-    lengths = [row[0] for row in items.where("length > 0").select("length").distinct().collect()]
-    windows = [window_rows(items.where(F.col("length") == n), n) for n in sorted(lengths)]
-    empty = window_rows(items.limit(0), WINDOW)
-    return cut_lineage(
-        reduce(DataFrame.unionByName, windows, empty)
-        .groupBy("length", "fingerprint", "window")
-        .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-    )
+    columns = []
+    for length in lengths:
+        columns.append(f"prints{length}")
+        texts = gram_hashes(texts, columns[-1], GRAM if length == WINDOW else length)
+        if length == WINDOW:
+            covered = 1
+            while covered <= WINDOW - GRAM:
+                step = min(covered, WINDOW - GRAM + 1 - covered)
+                texts, covered = texts.withColumn(columns[-1], _pairwise(columns[-1], step, lambda a, b: F.least(a, b))), covered + step
+    every = F.array_distinct(F.concat(F.array().cast("array<bigint>"), *columns))
+    return texts.withColumn("prints", every).drop("words", *columns)
+
+
+def window_rows(texts: DataFrame, length: int) -> DataFrame:
+    """A row per window of ``length`` words: its ``position`` from 0 and its hash, ``window``."""
+    kept = [c for c in texts.columns if c != "words"]
+    rows = gram_hashes(texts, "windows", length).select(*kept, F.posexplode_outer("windows").alias("position", "window"))
+    return rows.where("position is not null")
+
+
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id, words, length`` of the items with words; one of fewer than ``WINDOW`` words is a window as a whole."""
+    items = benchmark.select("item_id", text_words(F.col("text")).alias("words"))
+    return items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW))).where("length > 0")
 
 
 def covered_words(spans: Column) -> Column:
@@ -102,34 +98,47 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per ``doc_id``: its words, those inside any benchmark window, and the items found.
 
     A document is contaminated if at least a twentieth of its words are hit.  Null and empty texts
-    have no words and are clean; rows that repeat a ``doc_id`` count once.
+    have no words and are clean.  Rows that repeat a ``doc_id`` count as one document, with the words of
+    the longest and the items of all, and so do all rows without one.  A benchmark item without an id
+    marks words as hit but isn't listed.
     """
-    windows = benchmark_windows(benchmark)
-    small = windows.count() <= BROADCAST_ROWS
-    ship = F.broadcast if small else lambda table: table
+    spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "benchmark-passages")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        # The planner knows the size of a stored table, and sends it to every executor only if it is small.
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    items = stored(benchmark_items(benchmark), "items")
+    lengths = [row[0] for row in items.select("length").distinct().orderBy("length").collect()] or [WINDOW]
+    prints, windows = [], []
+    for n in lengths:
+        mine = items.where(F.col("length") == n).drop("length")
+        prints.append(fingerprints(mine, [n]).select(F.explode_outer("prints").alias("print")).where("print is not null"))
+        windows.append(window_rows(mine, n).select("window", "item_id", F.lit(n).alias("length")))
+    prints = stored(reduce(DataFrame.unionByName, prints).distinct().withColumn("hit", F.lit(True)), "prints")
+    windows = stored(reduce(DataFrame.unionByName, windows).groupBy("length", "window").agg(F.collect_set("item_id").alias("item_ids")), "windows")
+
     texts = docs.select("doc_id", text_words(F.col("text")).alias("words")).withColumn("n_words", F.size("words").cast("long"))
-    lengths = [row[0] for row in windows.select("length").distinct().collect()] or [WINDOW]
-    found = []
-    for n in sorted(lengths):
-        mine = windows.where(F.col("length") == n)
-        prints = mine.select("fingerprint", F.lit(True).alias("hit")).distinct()
-        whole = mine.select(F.col("window").alias("hit_window"), "item_ids")
-        found.append(
-            window_rows(texts, n)
-            .join(ship(prints), "fingerprint", "left")
-            .withColumn("hit_window", F.when(F.col("hit"), F.col("window")))
-            .join(ship(whole), "hit_window", "left")
-            # The first position stays in any case, to bring the document's word count along.
-            .where("item_ids is not null or coalesce(position, 0) = 0")
-            .select("doc_id", "n_words", "item_ids", F.when(F.col("item_ids").isNotNull(), F.struct(
-                F.col("position").alias("first"), (F.col("position") + n).alias("after"))).alias("span"))
-        )
-    ids = F.array_sort(F.transform(F.array_distinct(F.flatten("item_ids")), lambda i: i.cast("string")))
+    marked = fingerprints(texts, lengths).select("doc_id", "n_words", F.posexplode_outer("prints").alias("place", "print"))
+    # The first row of a text stays in any case, to bring its word count along.
+    met = marked.join(prints, "print", "left").where("hit or coalesce(place, 0) = 0")
+    seen = stored(met.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.coalesce(F.max("hit"), F.lit(False)).alias("hit")), "seen")
+
+    hits = seen.where("hit").select(F.col("doc_id").alias("hit_id"))
+    extended = docs.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_semi").select("doc_id", text_words(F.col("text")).alias("words"))
+    spans = [
+        window_rows(extended, n).join(windows.where(F.col("length") == n), "window")
+        .select("doc_id", "item_ids", F.struct(F.col("position").alias("first"), (F.col("position") + n).alias("after")).alias("span"))
+        for n in lengths
+    ]
+    found = reduce(DataFrame.unionByName, spans).groupBy(F.col("doc_id").alias("found_id")).agg(
+        F.collect_set("span").alias("spans"), F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"))
+    none = F.array().cast("array<string>")
     return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("doc_id")
-        .agg(F.max("n_words").alias("n_words"), F.collect_set("span").alias("spans"), F.collect_set("item_ids").alias("item_ids"))
-        .select("doc_id", "n_words", covered_words(F.col("spans")).alias("n_hit"), ids.alias("items"))
+        seen.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+        .select("doc_id", "n_words", F.coalesce(covered_words(F.col("spans")), F.lit(0)).cast("long").alias("n_hit"),
+                F.coalesce(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), none).alias("items"))
         .select(
             "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
             F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
