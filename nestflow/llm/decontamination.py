@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestflow.llm.tables import read_corpus
+from nestflow.llm.tables import SENT_IDS, read_corpus, select_by_ids
 from nestflow.llm.url_rules import LOWER, UPPER
 from nestflow.session import scratch_path
 
@@ -105,7 +105,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "benchmark-passages")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        # The planner knows the size of a stored table, and sends it to every executor only if it is small.
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
@@ -122,11 +121,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text_words(F.col("text")).alias("words")).withColumn("n_words", F.size("words").cast("long"))
     marked = fingerprints(texts, lengths).select("doc_id", "n_words", F.posexplode_outer("prints").alias("place", "print"))
     # The first row of a text stays in any case, to bring its word count along.
-    met = marked.join(prints, "print", "left").where("hit or coalesce(place, 0) = 0")
+    small = prints.count() <= SENT_IDS
+    met = marked.join(F.broadcast(prints) if small else prints, "print", "left").where("hit or coalesce(place, 0) = 0")
     seen = stored(met.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.coalesce(F.max("hit"), F.lit(False)).alias("hit")), "seen")
 
-    hits = seen.where("hit").select(F.col("doc_id").alias("hit_id"))
-    extended = docs.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_semi").select("doc_id", text_words(F.col("text")).alias("words"))
+    hits = select_by_ids(docs, seen.where("hit"), "left_semi").unionByName(docs.where("doc_id is null"))
+    extended = hits.select("doc_id", text_words(F.col("text")).alias("words"))
     spans = [
         window_rows(extended, n).join(windows.where(F.col("length") == n), "window")
         .select("doc_id", "item_ids", F.struct(F.col("position").alias("first"), (F.col("position") + n).alias("after")).alias("span"))

@@ -35,6 +35,8 @@ GROUP_PAIRS = 10_000_000
 SPARE_PARTS = 2
 #: Size classes told apart by the lowest bits of a mark; more than a set can sign for.
 CLASS_PLACES = 16
+#: Bits of a mark besides its class.  Few enough to be stored in six bytes; strangers would have to agree by chance more than once.
+MARK_BITS = 44
 #: Places of the filter that marks documents with possible partners: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
 
@@ -82,7 +84,7 @@ def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int
             agreeing = parts - (size + largest) * (100 - percent) // (100 + percent) - int((~filled).sum())
             marks = marks[filled] if agreeing > 0 else marks
             place = number % CLASS_PLACES
-            found.append(marks // np.uint64(CLASS_PLACES) * np.uint64(CLASS_PLACES) + np.uint64(place))
+            found.append((marks >> np.uint64(64 - MARK_BITS)) * np.uint64(CLASS_PLACES) + np.uint64(place))
             needed[place] = max(agreeing, 1)
         if 100 * size < percent * high:
             return np.concatenate(found) if found else np.zeros(0, np.uint64), needed
