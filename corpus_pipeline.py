@@ -13,7 +13,7 @@ from nestflow.llm.byte_pairs import read_tokenizer, round_trip
 from nestflow.llm.decontamination import find_benchmark_passages
 from nestflow.llm.group_join import join_similar
 from nestflow.llm.quality_trees import fit_quality_trees, quality_verdict
-from nestflow.llm.tables import read_corpus
+from nestflow.llm.tables import read_corpus, select_by_ids
 from nestflow.llm.toxicity import fit_toxicity, toxic_severity
 from nestflow.session import scratch_path
 
@@ -35,14 +35,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Near copies have four in five of their runs of five words in common.  Documents without an id are all kept.
     """
-    first = join_similar(docs, percent=80, length=5).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    found = join_similar(docs, percent=80, length=5).groupBy("doc_id").agg(F.bool_and(F.expr("doc_id <> component_id")).alias("copy"))
+    return select_by_ids(docs, found.where("copy"), "left_anti")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a notable share of benchmark text."""
     found = find_benchmark_passages(docs, read_corpus(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    return select_by_ids(docs, found.where("contaminated"), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
