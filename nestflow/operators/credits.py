@@ -24,10 +24,17 @@ from nestflow.functions.text import clean_literal, escape_tabs, translate_long_e
 from nestflow.operators.aggregates import sorted_set
 from nestflow.operators.nested import read_json
 
+PARSE_PARTS = "spark.nestflow.parseParts"
+
 # Numbers among the fields of a credit dict; every other field is text.
 NUMBER_FIELDS = {"id", "gender", "cast_id", "order"}
 
 
+def repaired(col: Column) -> Column:
+    """A raw cast or crew cell as text that Spark's JSON reader accepts."""
+    return clean_literal(escape_tabs(translate_long_escapes(col)))
+
+
 def read_people(col: Column, extra: Sequence[str] = ()) -> Column:
     """Parse one raw cast or crew cell into an array of structs: ``id``, ``name`` and the ``extra`` fields.
 
@@ -40,7 +47,7 @@ def read_people(col: Column, extra: Sequence[str] = ()) -> Column:
     fields = list(dict.fromkeys(["id", "name", *extra]))
     # Spark would turn a number into text for a string field; a variant keeps the difference.
     schema = ",".join(f"`{f}`:{'int' if f in NUMBER_FIELDS else 'variant'}" for f in fields)
-    people = read_json(clean_literal(escape_tabs(translate_long_escapes(col))), f"array<struct<{schema}>>")
+    people = read_json(repaired(col), f"array<struct<{schema}>>")
 
     def field(person: Column, name: str) -> Column:
         value = person[name]
@@ -52,21 +59,13 @@ def read_people(col: Column, extra: Sequence[str] = ()) -> Column:
 
 
 def spread_for_parse(df: DataFrame) -> DataFrame:
-    """Give the CPU-heavy text parse at least one task per core.
+    """Deal rows to as many tasks as the session setting ``spark.nestflow.parseParts`` says; unset, leave them as read.
 
-    Large inputs already arrive in many splits and pass through untouched; a
-    scan with fewer splits than the cluster has cores (one big row group, a
-    handful of files) is redistributed round-robin first.
+    Set it where a scan has fewer splits than the cluster has cores, such as one big row group or a handful
+    of files: parsing the text takes longer than shuffling it.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (remote clients) keep the scan's own splits.
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
+    parts = df.sparkSession.conf.get(PARSE_PARTS, None)
+    return df.repartition(int(parts)) if parts else df
 
 
 def parsed_credits(
@@ -99,6 +98,15 @@ def keep_where(df: DataFrame, predicate: Column, columns: Sequence[Column | str]
     return df.select(F.explode(one).alias("__kept")).select("__kept.*")
 
 
+def record_people(credits: DataFrame, keep: Sequence[str] = ("movie_id",)) -> DataFrame:
+    """``keep`` and ``person_ids`` of each record: the distinct non-null ids in its cast and crew.
+
+    A record with an unreadable cell has null instead of a list.
+    """
+    ids = F.transform(F.concat("cast_people", "crew_people"), lambda p: p["id"])
+    return parsed_credits(credits, keep=keep).select(*keep, F.array_compact(F.array_distinct(ids)).alias("person_ids"))
+
+
 def edges_from_parsed(parsed: DataFrame, keep: Sequence[str] = ("movie_id",), lenient: bool = False) -> DataFrame:
     """Person-movie edges from ``parsed_credits`` output (see ``credit_edges``)."""
     sides = [F.col("cast_people"), F.col("crew_people")]

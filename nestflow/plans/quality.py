@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.operators import credits as C
+from nestflow.operators.nested import read_json
 from nestflow.sources.tables import read_credits
 
 ROW_COLUMNS = ["movie_id", "cast", "crew", "src_file", "dumped_at", "landed_at"]
@@ -117,9 +118,7 @@ def invalid_person_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def side(name: str) -> Column:
         typed = C.read_people(F.col(name))
-        raw = F.from_json(
-            C.clean_literal(F.col(name)), as_text, {"allowNonNumericNumbers": "false"}
-        )
+        raw = read_json(C.repaired(F.col(name)), as_text)
         pairs = F.arrays_zip(typed.alias("t"), raw.alias("r"))
         bad = F.filter(pairs, lambda p: p["t"].isNotNull() & p["t"]["id"].isNull())
         return F.transform(

@@ -30,9 +30,14 @@ def _versions(spark: SparkSession, store: str) -> list[tuple[int, bool]]:
     return sorted(out)
 
 
+def complete_versions(spark: SparkSession, store: str) -> list[int]:
+    """The numbers of all complete versions under ``store``, ascending."""
+    return [n for n, ok in _versions(spark, store) if ok]
+
+
 def latest_version(spark: SparkSession, store: str) -> str | None:
     """Path of the newest complete version under ``store``, or None."""
-    done = [n for n, ok in _versions(spark, store) if ok]
+    done = complete_versions(spark, store)
     return f"{store}/v={done[-1]}" if done else None
 
 
