@@ -40,15 +40,19 @@ def read_merged(spark: SparkSession, store: str, key: str) -> DataFrame:
     return rows.where("not removed").drop("removed")
 
 
-def append_changes(rows: DataFrame, changed: DataFrame, store: str, key: str, number: int | None = None, merge_after: int = 20) -> None:
-    """Append the new ``rows`` of all ``changed`` keys; those without rows are removed.
+def append_changes(
+    rows: DataFrame, store: str, key: str, changed: DataFrame | None = None, number: int | None = None, merge_after: int = 20
+) -> None:
+    """Append all current ``rows`` of the keys that they change.
 
-    ``number`` names the version after the one it was derived from in another store.  After every
-    ``merge_after`` versions the merged table is written too.
+    Keys in ``changed`` that have no rows any more are removed.  ``number`` names the version after the one it
+    was derived from in another store.  After every ``merge_after`` versions the merged table is written too.
     """
-    spark = rows.sparkSession
-    gone = changed.select(key).distinct().join(rows.select(key), key, "left_anti").withColumn("removed", F.lit(True))
-    write_version(rows.withColumn("removed", F.lit(False)).unionByName(gone, allowMissingColumns=True), store, name=number and f"v={number}")
+    spark, out = rows.sparkSession, rows.withColumn("removed", F.lit(False))
+    if changed is not None:
+        gone = changed.select(key).distinct().join(rows.select(key), key, "left_anti").withColumn("removed", F.lit(True))
+        out = out.unionByName(gone, allowMissingColumns=True)
+    write_version(out, store, name=number and f"v={number}")
     merged = complete_versions(spark, f"{store}-merged")
     waiting = [n for n in complete_versions(spark, store) if n > (merged[-1] if merged else 0)]
     if len(waiting) >= merge_after:

@@ -1,7 +1,8 @@
 """Loading raw deliveries: validate files, keep one current version per movie, refresh the index.
 
 Tables written here are versioned folders (see ``nestflow.versioned``), so a
-job stopped mid-write leaves the previous version current.
+job stopped mid-write leaves the previous version current.  Tables that are kept
+up to date get only their changes appended (see ``nestflow.appended``).
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestflow.appended import append_changes, read_appended, read_merged
 from nestflow.operators import credits as C
 from nestflow.plans.files import record_facts
 from nestflow.session import cut_lineage, scratch_path
-from nestflow.versioned import latest_version, write_version
+from nestflow.versioned import complete_versions, write_version
 from nestflow.sources.csv_text import CREDIT_COLUMNS, file_layouts, has_columns, records_from_layouts
 from nestflow.sources.tables import read_credit_files, read_credits
 
@@ -60,15 +62,16 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 def upsert_versions(spark: SparkSession, store: str, delivery: DataFrame) -> DataFrame:
     """Apply a delivery ``(movie_id, cast, crew, version_at)`` to the current-version table.
 
-    Later versions replace earlier ones; applying the same delivery again
-    changes nothing.  The result is written as the store's next version.
+    Later versions replace earlier ones; applying the same delivery again changes nothing.  Only the
+    movies whose current version changes are written (see ``nestflow.appended``).
     """
-    current = latest_version(spark, store)
-    merged = delivery.select(*VERSION_COLUMNS)
-    if current:
-        merged = spark.read.parquet(current).select(*VERSION_COLUMNS).unionByName(merged)
-    path = write_version(latest_versions(merged), store)
-    return spark.read.parquet(path)
+    new = latest_versions(delivery.select(*VERSION_COLUMNS))
+    if complete_versions(spark, store):
+        known = read_merged(spark, store, "movie_id").join(delivery.select("movie_id").distinct(), "movie_id", "left_semi").select(*VERSION_COLUMNS)
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in VERSION_COLUMNS]
+        new = latest_versions(known.unionByName(new)).alias("new").join(known.alias("old"), same, "left_anti")
+    append_changes(new, store, "movie_id")
+    return read_merged(spark, store, "movie_id").select(*VERSION_COLUMNS)
 
 
 def credits_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,30 +101,29 @@ def _movie_links(versions: DataFrame) -> DataFrame:
 def refresh_index(spark: SparkSession, store: str, delivery: DataFrame) -> DataFrame:
     """Apply a delivery and bring the stored person-to-movies index up to date.
 
-    Only the delivery's winning versions are parsed: the stored movie-person
-    links of the movies they replace are swapped for theirs, and the index is
-    re-aggregated from the links, so it always equals a rebuild from the
-    current versions.  Writes ``<store>/versions``, ``<store>/links`` and
-    ``<store>/person_movies`` as new versions; returns the index.
+    A delivery writes the movies whose current version it changes to ``<store>/versions``, their people to
+    ``<store>/links``, and the new index rows of everyone who is or was among these people to
+    ``<store>/person_movies``.  Everything else stays as written before, so the index always equals a rebuild
+    from the current versions, at the cost of the delivery.
 
-    Links carry the version name of the movie table they were built from.  The
-    next run compares with that version, not with the newest one, so movies
-    whose links were not written before a stop are caught up.
+    Links and index carry the number of the version table they include.  What a stopped run had not written
+    is caught up by the next.
     """
-    vstore, lstore, istore = f"{store}/versions", f"{store}/links", f"{store}/person_movies"
-    current = upsert_versions(spark, vstore, delivery)
-    old_links = latest_version(spark, lstore)
-    if old_links:
-        linked = spark.read.parquet(f"{vstore}/{old_links.rsplit('/', 1)[1]}")
-        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in VERSION_COLUMNS]
-        changed = cut_lineage(current.alias("new").join(linked.alias("old"), same, "left_anti"))
-        kept = spark.read.parquet(old_links).join(changed.select("movie_id"), "movie_id", "left_anti")
-        links = kept.unionByName(_movie_links(changed))
-    else:
-        links = _movie_links(current)
-    links_path = write_version(links, lstore, name=latest_version(spark, vstore).rsplit("/", 1)[1])
-    index = C.person_movies_from_edges(spark.read.parquet(links_path))
-    return spark.read.parquet(write_version(index, istore))
+    versions, links, index = f"{store}/versions", f"{store}/links", f"{store}/person_movies"
+    current = upsert_versions(spark, versions, delivery)
+    number = complete_versions(spark, versions)[-1]
+
+    def changed_movies(source: str, target: str) -> DataFrame:
+        done = complete_versions(spark, target)
+        return cut_lineage(read_appended(spark, source, after=done[-1] if done else 0).select("movie_id").distinct())
+
+    movies = changed_movies(versions, links)
+    append_changes(cut_lineage(_movie_links(current.join(movies, "movie_id", "left_semi"))), links, "movie_id", changed=movies, number=number)
+    ever = read_appended(spark, links).join(changed_movies(links, index), "movie_id", "left_semi")
+    people = cut_lineage(ever.where("person_id is not null").select("person_id").distinct())
+    rows = C.person_movies_from_edges(read_merged(spark, links, "movie_id").join(people, "person_id", "left_semi"))
+    append_changes(cut_lineage(rows), index, "person_id", changed=people, number=number)
+    return read_merged(spark, index, "person_id").select("person_id", "movie_ids")
 
 
 def refresh_person_indexes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

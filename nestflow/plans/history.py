@@ -49,7 +49,7 @@ def update_history(records: DataFrame, store: str) -> DataFrame:
     done, number = complete_versions(spark, periods), complete_versions(spark, versions)[-1]
     changed = cut_lineage(read_appended(spark, versions, after=done[-1] if done else 0).select("movie_id").distinct())
     known = read_appended(spark, versions).drop("v").join(changed, "movie_id", "left_semi")
-    append_changes(cut_lineage(credit_periods(known)), changed, periods, "movie_id", number)
+    append_changes(cut_lineage(credit_periods(known)), periods, "movie_id", changed=changed, number=number)
     return read_merged(spark, periods, "movie_id").select("movie_id", "person_id", "valid_from", "valid_to")
 
 

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import brute
 import pytest
 
+from nestflow import appended
 from nestflow.versioned import read_latest
 from nestflow.plans import deliveries, files
 
@@ -167,7 +168,7 @@ def test_refresh_catches_up_after_a_stop(spark, tmp_path, monkeypatch, stop_afte
         rows = [(m, str([{"id": i, "name": "N"} for i in ids]), "[]", datetime(2026, 1, day)) for m, ids in casts.items()]
         return spark.createDataFrame(rows, "movie_id string, cast string, crew string, version_at timestamp")
 
-    store, write, writes = str(tmp_path), deliveries.write_version, []
+    store, write, writes = str(tmp_path), appended.write_version, []
 
     def stopping(*args, **kwargs):
         if len(writes) == stop_after:
@@ -178,15 +179,31 @@ def test_refresh_catches_up_after_a_stop(spark, tmp_path, monkeypatch, stop_afte
     first, second = delivery(1, m1=[1, 2], m3=[3]), delivery(2, m1=[2], m2=[1])
     for stopped in (first, second):
         writes.clear()
-        monkeypatch.setattr(deliveries, "write_version", stopping)
+        monkeypatch.setattr(appended, "write_version", stopping)
         if stop_after < 3:
             with pytest.raises(InterruptedError):
                 deliveries.refresh_index(spark, store, stopped)
-        monkeypatch.setattr(deliveries, "write_version", write)
+        monkeypatch.setattr(appended, "write_version", write)
         index = deliveries.refresh_index(spark, store, stopped)
     assert {r.person_id: r.movie_ids for r in index.collect()} == {1: ["m2"], 2: ["m1"], 3: ["m3"]}
 
 
+def test_a_delivery_writes_only_what_it_changes(spark, tmp_path):
+    # Made up for the test: 50 movies, of which the second delivery changes one.
+    def delivery(day, **casts):
+        rows = [(m, str([{"id": i, "name": "N"} for i in ids]), "[]", datetime(2026, 1, day)) for m, ids in casts.items()]
+        return spark.createDataFrame(rows, "movie_id string, cast string, crew string, version_at timestamp")
+
+    store = str(tmp_path)
+    deliveries.refresh_index(spark, store, delivery(1, **{f"m{i}": [i, i + 1] for i in range(50)}))
+    index = deliveries.refresh_index(spark, store, delivery(2, m7=[7, 99]))
+    written = {t: appended.read_appended(spark, f"{store}/{t}", after=1).collect() for t in ("versions", "links", "person_movies")}
+    assert {r.movie_id for r in written["versions"] + written["links"]} == {"m7"}
+    assert {r.person_id for r in written["person_movies"]} == {7, 8, 99}
+    found = {r.person_id: r.movie_ids for r in index.collect()}
+    assert (found[7], found[8], found[99]) == (["m6", "m7"], ["m8"], ["m7"]) and len(found) == 52
+
+
 def test_upsert_is_idempotent(spark, tables_dir, tmp_path):
     store = str(tmp_path / "idem")
     delivery = deliveries.credits_delivery(spark, tables_dir)
