@@ -36,7 +36,7 @@ class WordShapes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= 300_000:
             self.clear()
-        value = self[word] = crc32(_RUNS.sub(rb"\1", word.translate(_SHAPES))[:24]) % (TERMS // 2 - 8)
+        value = self[word] = crc32(_RUNS.sub(rb"\1", word.translate(_SHAPES))) % (TERMS // 2 - 8)
         return value
 
 
@@ -104,10 +104,10 @@ def fit_quality_neighbours(docs: DataFrame, labels: DataFrame, sample: int = 6_0
 
     @F.arrow_udf("binary")
     def counts(column: pa.Array) -> pa.Array:
-        return pa.array([np.minimum(term_counts([t])[0], 65_535).astype(np.uint16).tobytes() for t in raw_texts(column)], pa.binary())
+        return pa.array([term_counts([t])[0].tobytes() for t in raw_texts(column)], pa.binary())
 
     rows = labelled_sample(docs, labels, "quality", sample).select(counts("text").alias("x"), "label").toPandas()
-    x = np.frombuffer(b"".join(rows["x"]), np.uint16).reshape(-1, TERMS).astype(np.float32)
+    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, TERMS)
     return fit_neighbours(x, rows["label"].to_numpy())
 
 

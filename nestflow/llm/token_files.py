@@ -5,7 +5,7 @@ little-endian unsigned integers without headers:
 
 * ``<name>.bin``: the ids of its documents one after another, 16 bits each, or 32 if the vocabulary needs it;
 * ``<name>.off``: 64-bit offsets, in ids from the shard's start: one per document and the end;
-* ``<name>.doc``: the 64-bit id of each document.
+* ``<name>.doc``: the 64-bit id of each document; the smallest number stands for a missing id.
 
 ``manifest.parquet`` lists the shards with their ``base``, the number of ids in all shards before,
 so base plus offset is a document's place in the whole corpus.  A task writes under a fresh name and
@@ -35,6 +35,7 @@ from nestflow.session import scratch_path
 
 MANIFEST = "shard int, name string, n_docs bigint, n_ids bigint"
 ROWS_PER_BATCH = 1000
+NO_ID = -(1 << 63)
 #: ``str.split`` also cuts at these four control characters, which tokenizers do not count as white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -99,7 +100,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     """Encode ``doc_id, text`` into a new ``folder`` and return its manifest with the shards' bases.
 
     ``folder`` must be visible to every executor.  Each document ends with ``end_id``, so a null or
-    empty text has that id alone.  Documents with equal ids follow each other.
+    empty text has that id alone.  Documents with equal ids follow each other, those without one come first.
     """
     spark, folder = docs.sparkSession, _uri(folder)
     store, path = fs.FileSystem.from_uri(folder)
@@ -117,7 +118,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
             for batch in batches:
                 for start in range(0, len(batch), ROWS_PER_BATCH):
                     part = batch.slice(start, ROWS_PER_BATCH)
-                    doc_ids += part["doc_id"].to_pylist()
+                    doc_ids += part["doc_id"].fill_null(NO_ID).to_pylist()
                     for text in part["text"].to_pylist():
                         ids = codec.encode(text or "") + end
                         ends.append(ends[-1] + len(ids) // len(end))
@@ -129,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
                 "n_docs": pa.array([len(doc_ids)], pa.int64()), "n_ids": pa.array([ends[-1]], pa.int64()),
             })
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/shards.parquet")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     based = (
@@ -162,7 +163,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     })
 
     spread = shards.repartition(max(1, shards.count()), "name")
-    return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    found = spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
-from nestflow.llm import fill_middle, sentence_pieces, spelling_variants
+from nestflow.llm import (
+    byte_pairs, context_model, fill_middle, group_join, neighbour_quality, sentence_pieces, spelling_variants, token_files,
+)
 
 TEXTS = [
     None, "", " ", "\n", "\n\n a\n", "one line", "a\nb\nc", "é ü\n日本\n👍🏽\n", "text with <S> inside\nand more", "ends with <\nS>\n", "x" * 5000,
@@ -98,3 +101,21 @@ def test_no_words_give_no_variants(spark):
 def test_words_are_runs_of_latin_letters(spark):
     docs = spark.createDataFrame([(1, "Élan ÉLANS naïveté x1abcde_FGHIJ İstanbul")], "doc_id long, text string")
     assert [r.word for r in spelling_variants.word_occurrences(docs).collect()] == ["Élans", "naïveté", "abcde", "fghij", "stanbul"]
+
+
+def test_missing_and_repeated_ids_keep_their_rows(spark, tmp_path):
+    rows = [(1, "one two three four"), (1, "one two three four"), (1, "another text"), (None, "one two three four"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = context_model.score_documents(docs.withColumn("train", F.lit(True))).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in scored) == [(0, 1, 1), (0, 5, 5), (1, 3, 3), (1, 5, 5), (1, 5, 5)]
+    token_files.write_token_files(docs, str(tmp_path / "tokens"), byte_pairs.read_tokenizer("word_bpe_49k.json"), end_id=2)
+    stored = token_files.read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()
+    assert [r.doc_id for r in stored] == [None, None, 1, 1, 1]
+    linked = group_join.join_similar(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.n_links) for r in linked) == [(0, 0, 0), (0, 1, 2), (1, 1, 0), (1, 1, 2), (1, 1, 2)]
+
+
+def test_shapes_of_long_words_differ_by_their_ends():
+    start = b"aB" * 20
+    counts = neighbour_quality.term_counts([start + b"1", start + b"-"])
+    assert (counts[0] != counts[1]).any()
