@@ -9,7 +9,8 @@ from nestflow.operators import credits as C
 from nestflow.operators.joins import join_split_hot
 from nestflow.plans.deliveries import ingest_files
 from nestflow.session import cut_lineage, scratch_path
-from nestflow.sources.files import read_whole_files
+from nestflow.sources.csv_text import CREDIT_COLUMNS
+from nestflow.sources.files import read_csv_folder
 from nestflow.sources.tables import read_credit_files, read_credits, read_name_requests
 from nestflow.versioned import latest_version, read_latest, write_version
 
@@ -129,8 +130,8 @@ def index_raw_files(files: DataFrame, out_dir: str) -> DataFrame:
 
 
 def index_csv_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """From a folder of CSV credit files to written person indexes in one call."""
-    return index_raw_files(read_whole_files(spark, folder), out_dir)
+    """From a folder of CSV credit files, of any size and with differing headers, to written person indexes."""
+    return write_person_indexes(C.credit_edges(read_csv_folder(spark, folder, CREDIT_COLUMNS)), out_dir)
 
 
 def index_credit_folder(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
