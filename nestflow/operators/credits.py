@@ -153,6 +153,17 @@ def person_names(film: DataFrame) -> DataFrame:
     )
 
 
+def movie_counts(edges: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` with the number of their distinct ``movies``, counted without gathering the movies of a key."""
+    return edges.select(*keys, "movie_id").distinct().groupBy(*keys).agg(F.count("movie_id").alias("movies"))
+
+
+def person_names_from_edges(edges: DataFrame) -> DataFrame:
+    """``person_names`` straight from edges, when no filmography is needed."""
+    counts = movie_counts(edges.where(F.col("person_id").isNotNull()), "person_id", "person_name")
+    return counts.groupBy("person_id").agg(F.max_by("person_name", F.struct("movies", "person_name")).alias("person_name"))
+
+
 def name_index(film: DataFrame) -> DataFrame:
     """Each exact spelling with every id credited under it, ids ascending."""
     return (

@@ -32,7 +32,7 @@ def filmography(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def person_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each person id with one chosen spelling (most movies, then greatest name)."""
-    return C.person_names(filmography(spark, tables_dir))
+    return C.person_names_from_edges(credit_edges(spark, tables_dir))
 
 
 def name_index(spark: SparkSession, tables_dir: str) -> DataFrame:

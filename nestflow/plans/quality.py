@@ -150,11 +150,10 @@ def credit_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def person_spelling_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids credited under two or more spellings, with the movie count of each spelling."""
-    film = C.filmography(C.credit_edges(read_credits(spark, tables_dir)))
-    named = film.where(F.col("person_id").isNotNull() & F.col("person_name").isNotNull())
-    per_id = named.groupBy("person_id").agg(
-        F.collect_list(F.struct("person_name", F.size("movie_ids").cast("long").alias("movies"))).alias("s")
-    )
+    edges = C.credit_edges(read_credits(spark, tables_dir))
+    named = edges.where(F.col("person_id").isNotNull() & F.col("person_name").isNotNull())
+    counts = C.movie_counts(named, "person_id", "person_name")
+    per_id = counts.groupBy("person_id").agg(F.collect_list(F.struct("person_name", "movies")).alias("s"))
     return (
         per_id.where(F.size("s") >= 2)
         .select("person_id", F.explode("s").alias("x"))

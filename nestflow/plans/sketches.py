@@ -22,8 +22,8 @@ def approx_distinct_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movies_per_person_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of movies per person, and the exact maximum."""
-    movies = C.person_movies_from_edges(C.credit_edges(read_credits(spark, tables_dir)))
-    m = F.size("movie_ids")
+    edges = C.credit_edges(read_credits(spark, tables_dir))
+    movies, m = C.movie_counts(edges.where("person_id is not null"), "person_id"), F.col("movies")
     q = F.percentile_approx(m, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return movies.agg(q.alias("q"), F.max(m).alias("top")).select(
         F.col("q")[0].cast("long").alias("p50"),
