@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.functions.names import name_key, name_tokens
 from nestflow.operators import credits as C
 from nestflow.operators.joins import join_split_hot
-from nestflow.session import cut_lineage
+from nestflow.session import cut_lineage, scratch_path
 from nestflow.sources.tables import read_credits, read_name_requests
+from nestflow.versioned import write_version
 
 
 def spelling_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,3 +117,37 @@ def fuzzy_name_lookup(spark: SparkSession, tables_dir: str, max_edits: int = 2,
     )
     hits = misses.join(near, misses["key"] == near["qkey"]).join(spell, near["tkey"] == spell["key"])
     return hits.groupBy("request_id", "person_id").agg(F.min("distance").cast("int").alias("distance"))
+
+
+def suggest_people(edges: DataFrame, k: int = 10) -> DataFrame:
+    """For each beginning of a normalized spelling, the ``k`` people with most movies who have such a spelling.
+
+    ``edges`` are distinct credit edges with an id.  A beginning that half of all names share is cut to its best
+    ``k`` in every task before the shuffle, so no task receives all of its people.
+    """
+    people = C.person_names_from_edges(edges).join(C.movie_counts(edges, "person_id"), "person_id")
+    spellings = edges.where("person_name is not null").select("person_id", "person_name").distinct()
+    keys = spellings.select("person_id", name_key("person_name").alias("key")).groupBy("person_id").agg(
+        F.array_remove(F.collect_set("key"), "").alias("keys")
+    )
+    spelled = people.join(keys, "person_id").select("*", F.posexplode("keys").alias("no", "key"))
+    begun = spelled.select("*", F.explode(F.sequence(F.lit(1), F.length("key"))).alias("n")).withColumn("typed", F.expr("left(key, n)"))
+    # A beginning shared by several spellings of one person counts with the first of them.
+    repeated = F.exists(F.slice("keys", F.lit(1), F.col("no")), lambda key: key.startswith(F.col("typed")))
+    found = begun.where(~F.col("typed").endswith(" ") & ~repeated).select("typed", "person_id", "person_name", "movies")
+    best = Window.partitionBy("typed").orderBy(F.desc("movies"), "person_id")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    rows = F.array_sort(F.collect_list(F.struct("rank", "person_id", "person_name", "movies")))
+    suggestions = F.transform(rows, lambda r: F.struct(*[r[c].alias(c) for c in ("person_id", "person_name", "movies")]))
+    return ranked.groupBy("typed").agg(suggestions.alias("suggestions"))
+
+
+def name_suggestions(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The index behind a search box: for all that may have been typed so far, the ``k`` most credited people.
+
+    It is written under ``out_dir``, or a fresh folder in the session's checkpoint folder, and sorted by ``typed``
+    within its files, so that a lookup skips most of each.
+    """
+    edges = cut_lineage(C.credit_edges(read_credits(spark, tables_dir)).where("person_id is not null").distinct())
+    index = suggest_people(edges, k).sortWithinPartitions("typed")
+    return spark.read.parquet(write_version(index, f"{out_dir or scratch_path(spark, 'suggestions')}/suggestions"))

@@ -90,6 +90,11 @@ def test_late_files_correct_their_hour(spark, data_root, tmp_path, batch_bytes):
     got = cs.credits_landed_per_hour(spark, str(tmp_path), str(tmp_path / "out"), batch_bytes)
     assert bag(got) == bag(cs.credits_landed_per_hour(spark, f"{data_root}/sf0.01", str(tmp_path / "whole")))
     assert sum(r.rows for r in got.collect()) == len(rows)
+    emitted = spark.read.parquet(str(tmp_path / "out" / "hours")).collect()
+    by_batch = Counter(r.batch_id for r in emitted)
+    assert len(by_batch) == (4 if batch_bytes == 1 else 1)
+    # Only the newest hour is still open; the last file brings hours that had been passed over.
+    assert {r.window_start for r in emitted} == {r.window_start for r in got.collect()} - {max(r.window_start for r in got.collect())}
 
 
 def test_stream_person_movies_restart(spark, tables_dir, tmp_path):
