@@ -7,6 +7,7 @@ import pytest
 from literal_reader import person_id, person_name, read_cell
 from pyspark.sql import functions as F
 
+from nestflow.functions.text import clean_literal, regular_literal
 from nestflow.versioned import read_latest
 from nestflow.plans import cleaning, indexes
 
@@ -184,3 +185,23 @@ def test_typed_credits(spark, tables_dir, credits, tmp_path):
             )
     got = indexes.typed_credits(spark, tables_dir, str(tmp_path)).drop("dumped_at")
     assert want and Counter(tuple(r) for r in got.collect()) == want
+
+
+@pytest.mark.parametrize("text, regular", [
+    ("[{'id': 5, 'name': 'Ana \\xe9', 'profile_path': None}, {'id': None, 'name': \"O'Hara: 'Bo'\"}]", True),
+    ("[{'id': 5, 'name': 'Voice: 'Bo'', 'job': 'Rock 'n' Roll'}]", True),
+    ("[]", True),
+    ("[{'id': '5', 'name': 'Ana'}]", False),
+    ("[{'id': 5, 'name': 7}]", False),
+    ("[{'id': 5, 'name': 'Ana'}", False),
+    ("[{'id': 5, 'name': 'Ana'}] x", False),
+    ("[{'id': 99999999999, 'name': 'Ana'}]", False),
+])
+def test_regular_cells_are_read_without_taking_them_apart(spark, text, regular):
+    # The cells are made up for this test.
+    cells = spark.createDataFrame([(text,)], "cell string")
+    schema = "array<struct<id:int,name:string,job:string>>"
+    direct = F.from_json(regular_literal(F.col("cell")), schema)
+    row = cells.select(direct.alias("direct"), F.from_json(clean_literal(F.col("cell")), schema).alias("repaired")).first()
+    assert row["direct"] == (row["repaired"] if regular else None)
+    assert not regular or row["direct"] is not None
