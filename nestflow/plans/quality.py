@@ -109,21 +109,26 @@ def late_credit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_person_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person credits whose id is missing, not an integer, or beyond 32 bits.
 
-    Each readable cell is read twice in the same pass, once with an integer id
-    and once with the id as text; where the integer reading is null the text
-    reading gives the id as written.
+    Only cells with such an id are read again, with the id as text, which gives
+    the id as written.
     """
     src = C.spread_for_parse(read_credits(spark, tables_dir).select("movie_id", "cast", "crew"))
     as_text = "array<struct<id:string,name:string>>"
 
+    def no_id(person: Column) -> Column:
+        return person.isNotNull() & person["id"].isNull()
+
     def side(name: str) -> Column:
-        typed = C.read_people(F.col(name))
-        raw = read_json(C.repaired(F.col(name)), as_text)
-        pairs = F.arrays_zip(typed.alias("t"), raw.alias("r"))
-        bad = F.filter(pairs, lambda p: p["t"].isNotNull() & p["t"]["id"].isNull())
-        return F.transform(
-            bad, lambda p: F.struct(F.lit(name).alias("side"), p["r"]["id"].alias("raw_id"), p["t"]["name"].alias("person_name"))
-        )
+        def bad_credits(typed: Column) -> Column:
+            raw = read_json(C.repaired(F.col(name)), as_text)
+            bad = F.filter(F.arrays_zip(typed.alias("t"), raw.alias("r")), lambda p: no_id(p["t"]))
+            found = F.transform(
+                bad, lambda p: F.struct(F.lit(name).alias("side"), p["r"]["id"].alias("raw_id"), p["t"]["name"].alias("person_name"))
+            )
+            return F.when(F.exists(typed, no_id), found)
+
+        # As the element of a list, the typed reading is computed once for both uses.
+        return F.get(F.transform(F.array(C.read_people(F.col(name))), bad_credits), F.lit(0))
 
     both = F.concat(F.coalesce(side("cast"), F.array()), F.coalesce(side("crew"), F.array()))
     return src.select("movie_id", F.explode(both).alias("b")).select(
