@@ -37,7 +37,7 @@ def person_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def name_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each exact spelling with all person ids credited under it."""
-    return C.name_index(filmography(spark, tables_dir))
+    return C.name_index(credit_edges(spark, tables_dir))
 
 
 def person_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
