@@ -39,6 +39,8 @@ def test_stream_answer_requests_restart(spark, tables_dir, tmp_path):
     want = bag(indexes.answer_name_requests(spark, tables_dir))
     assert bag(rs.stream_answer_requests(spark, tables_dir, out)) == want
     assert bag(rs.stream_answer_requests(spark, tables_dir, out)) == want
+    # A stored answer names the person; the movies are stored once, not with every request.
+    assert set(spark.read.parquet(f"{out}/answers").columns) == {"request_id", "person_name", "person_id", "batch_id"}
 
 
 def utc(x):
