@@ -8,6 +8,7 @@ import brute
 import numpy as np
 import pytest
 
+from nestflow.operators import graph as operators
 from nestflow.plans import graph, names, requests, sketches
 
 
@@ -319,3 +320,10 @@ def test_sketches(spark, tables_dir, edges):
         hi = sum(1 for s in sizes if s <= value)
         assert lo / n - 0.01 <= pct <= hi / n + 0.01
     assert q.top == sizes[-1]
+
+
+def test_coworker_pairs_are_counted_by_one_join(spark):
+    links = spark.createDataFrame([(p, m) for p in (1, 2, 3) for m in "abcd"[p - 1:]], "person_id int, movie_id string")
+    pairs = operators.coworker_pairs(links, 2)
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2, 3), (1, 3, 2), (2, 3, 2)}
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
