@@ -322,6 +322,23 @@ def test_sketches(spark, tables_dir, edges):
     assert q.top == sizes[-1]
 
 
+def test_rank_stores_no_list_of_neighbours(spark, monkeypatch):
+    links = spark.createDataFrame([(person, "m") for person in range(60)] + [(0, "n"), (1, "n"), (99, "alone")], "person_id int, movie_id string")
+    stored, store = [], operators.cut_lineage
+
+    def counted(df):
+        kept = store(df)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(operators, "cut_lineage", counted)
+    scores = {r["person_id"]: r["score"] for r in operators.pagerank(links).collect()}
+    assert max(stored) <= 63
+    # 0 and 1 share two movies but are neighbours once, so all 60 people have equal scores.
+    assert max(scores[p] for p in range(60)) == pytest.approx(min(scores[p] for p in range(60)), rel=1e-3)
+    assert sum(scores.values()) == pytest.approx(1)
+
+
 def test_coworker_pairs_are_counted_by_one_join(spark):
     links = spark.createDataFrame([(p, m) for p in (1, 2, 3) for m in "abcd"[p - 1:]], "person_id int, movie_id string")
     pairs = operators.coworker_pairs(links, 2)
