@@ -7,7 +7,7 @@ import pytest
 from literal_reader import person_id, person_name, read_cell
 from pyspark.sql import functions as F
 
-from nestflow.functions.text import clean_literal, regular_literal
+from nestflow.functions.text import PLAIN_CELL, clean_literal, regular_literal
 from nestflow.versioned import read_latest
 from nestflow.plans import cleaning, indexes
 
@@ -205,3 +205,10 @@ def test_regular_cells_are_read_without_taking_them_apart(spark, text, regular):
     row = cells.select(direct.alias("direct"), F.from_json(clean_literal(F.col("cell")), schema).alias("repaired")).first()
     assert row["direct"] == (row["repaired"] if regular else None)
     assert not regular or row["direct"] is not None
+
+
+def test_only_cells_with_bare_apostrophes_are_searched_for_them(spark):
+    # The cells are made up for this test.
+    texts = ["[{'id': 5, 'name': \"Ana's\", 'job': 'Art'}]", "[{'id': 5, 'name': 'Ana's', 'job': 'Art'}]"]
+    rows = spark.createDataFrame([(t,) for t in texts], "cell string").select(F.col("cell").rlike(PLAIN_CELL)).collect()
+    assert [r[0] for r in rows] == [True, False]
