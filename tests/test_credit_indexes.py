@@ -191,6 +191,7 @@ def test_typed_credits(spark, tables_dir, credits, tmp_path):
     ("[{'id': 5, 'name': 'Ana \\xe9', 'profile_path': None}, {'id': None, 'name': \"O'Hara: 'Bo'\"}]", True),
     ("[{'id': 5, 'name': 'Voice: 'Bo'', 'job': 'Rock 'n' Roll'}]", True),
     ("[]", True),
+    ("[{'id': 5, 'name': 'Ana'},\n {'id': 6, 'name': 'Bo 'B' Lee'}]", True),
     ("[{'id': '5', 'name': 'Ana'}]", False),
     ("[{'id': 5, 'name': 7}]", False),
     ("[{'id': 5, 'name': 'Ana'}", False),
