@@ -7,7 +7,8 @@ import pytest
 from literal_reader import person_id, person_name, read_cell
 from pyspark.sql import functions as F
 
-from nestflow.functions.text import PLAIN_CELL, clean_literal, regular_literal
+from nestflow.functions.text import PLAIN_CELL, clean_literal, drop_unusable_numbers, regular_literal
+from nestflow.operators.credits import read_people
 from nestflow.versioned import read_latest
 from nestflow.plans import cleaning, indexes
 
@@ -208,6 +209,15 @@ def test_regular_cells_are_read_without_taking_them_apart(spark, text, regular):
     assert not regular or row["direct"] is not None
 
 
+def test_numbers_that_nobody_can_use_leave_a_cell_regular(spark):
+    # The cells are made up for this test.
+    texts = ["[{'id': '5', 'name': 'Ana'}, {'id': 6, 'name': 'Bo'}]", "[{'id': 99999999999, 'name': 'Ana'}, {'id': 6, 'name': 'Bo'}]"]
+    cell = F.col("cell")
+    direct = F.from_json(regular_literal(drop_unusable_numbers(cell)), "array<struct<id:int,name:string>>")
+    rows = spark.createDataFrame([(t,) for t in texts], "cell string").select(direct.alias("direct"), read_people(cell).alias("people")).collect()
+    assert [r["direct"] for r in rows] == [r["people"] for r in rows] == [[(None, "Ana"), (6, "Bo")]] * 2
+
+
 def test_only_cells_with_bare_apostrophes_are_searched_for_them(spark):
     # The cells are made up for this test.
     texts = ["[{'id': 5, 'name': \"Ana's\", 'job': 'Art'}]", "[{'id': 5, 'name': 'Ana's', 'job': 'Art'}]"]
