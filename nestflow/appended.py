@@ -20,16 +20,28 @@ def read_appended(spark: SparkSession, store: str, after: int = 0) -> DataFrame
     return spark.read.option("basePath", store).parquet(*paths) if paths else None
 
 
+def _newest(rows: DataFrame, key: str, versions: int) -> DataFrame:
+    """Of ``rows`` from so many versions, those of each ``key`` in its newest one."""
+    if versions == 1:
+        return rows.where(F.col(key).isNotNull()).drop("v")
+    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max("v").alias("_v"))
+    return rows.join(newest, (F.col(key) == F.col("_key")) & (F.col("v") == F.col("_v"))).drop("_key", "_v", "v")
+
+
 def _newest_rows(spark: SparkSession, store: str, key: str) -> DataFrame | None:
     merged = complete_versions(spark, f"{store}-merged")
-    later = read_appended(spark, store, merged[-1] if merged else 0)
+    start = merged[-1] if merged else 0
+    later, versions = read_appended(spark, store, start), sum(n > start for n in complete_versions(spark, store))
     if merged:
-        base = spark.read.parquet(f"{store}-merged/v={merged[-1]}").withColumn("v", F.lit(merged[-1]))
-        later = base if later is None else base.unionByName(later)
-    if later is None:
-        return None
-    newest = later.groupBy(F.col(key).alias("_key")).agg(F.max("v").alias("_v"))
-    return later.join(newest, (F.col(key) == F.col("_key")) & (F.col("v") == F.col("_v"))).drop("_key", "_v", "v")
+        base = spark.read.parquet(f"{store}-merged/v={start}").withColumn("v", F.lit(start))
+        later, versions = base if later is None else base.unionByName(later), versions + 1
+    return None if later is None else _newest(later, key, versions)
+
+
+def read_changes(spark: SparkSession, store: str, key: str, after: int = 0) -> DataFrame:
+    """The current rows of every ``key`` that versions later than ``after`` change; there must be such versions."""
+    versions = sum(n > after for n in complete_versions(spark, store))
+    return _newest(read_appended(spark, store, after), key, versions).where("not removed").drop("removed")
 
 
 def read_merged(spark: SparkSession, store: str, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestflow.appended import append_changes, read_appended, read_merged
+from nestflow.appended import append_changes, read_appended, read_changes, read_merged
 from nestflow.operators import credits as C
 from nestflow.plans.files import record_facts
 from nestflow.session import cut_lineage, scratch_path
@@ -20,6 +20,8 @@ from nestflow.sources.csv_text import CREDIT_COLUMNS, file_layouts, has_columns,
 from nestflow.sources.tables import read_credit_files, read_credits
 
 VERSION_COLUMNS = ["movie_id", "cast", "crew", "version_at"]
+#: Ids of movies delivered more than once that are sent to every task; if there are more, all texts are shuffled instead.
+SENT_IDS = 1_000_000
 
 
 def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
@@ -52,24 +54,42 @@ def ingest_credit_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per movie: the version with the latest time, ties to the greater cast, then crew."""
+    """One row per movie: the version with the latest time, ties to the greater cast, then crew.
+
+    Most movies have one version, which stays where it is; only the texts of the others are shuffled.
+    """
     order = F.struct("version_at", "cast", "crew")
-    return versions.groupBy("movie_id").agg(F.max(order).alias("v")).select(
-        "movie_id", "v.cast", "v.crew", "v.version_at"
-    )
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("movie_id").agg(F.max(order).alias("v")).select("movie_id", "v.cast", "v.crew", "v.version_at")
+
+    repeated = cut_lineage(versions.groupBy(F.col("movie_id").alias("repeated_id")).count().where("count > 1").select("repeated_id"))
+    if repeated.count() > SENT_IDS:
+        return latest(versions)
+    same = F.col("movie_id").eqNullSafe(F.col("repeated_id"))
+    single = versions.join(F.broadcast(repeated), same, "left_anti").select(*VERSION_COLUMNS)
+    return single.unionByName(latest(versions.join(F.broadcast(repeated), same, "left_semi")))
 
 
 def upsert_versions(spark: SparkSession, store: str, delivery: DataFrame) -> DataFrame:
     """Apply a delivery ``(movie_id, cast, crew, version_at)`` to the current-version table.
 
     Later versions replace earlier ones; applying the same delivery again changes nothing.  Only the
-    movies whose current version changes are written (see ``nestflow.appended``).
+    movies whose current version changes are written (see ``nestflow.appended``).  Stored texts are read
+    only where the times of both versions are equal.
     """
     new = latest_versions(delivery.select(*VERSION_COLUMNS))
     if complete_versions(spark, store):
-        known = read_merged(spark, store, "movie_id").join(delivery.select("movie_id").distinct(), "movie_id", "left_semi").select(*VERSION_COLUMNS)
-        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in VERSION_COLUMNS]
-        new = latest_versions(known.unionByName(new)).alias("new").join(known.alias("old"), same, "left_anti")
+        stored = read_merged(spark, store, "movie_id").select(*VERSION_COLUMNS)
+        times = stored.select("movie_id", F.struct("version_at").alias("known"))
+        timed = cut_lineage(new.join(times, "movie_id", "left"))
+        own = F.struct("version_at")
+        new = timed.where(F.col("known").isNull() | (own > F.col("known"))).select(*VERSION_COLUMNS)
+        tied = timed.where(own == F.col("known")).select(*VERSION_COLUMNS)
+        if not tied.isEmpty():
+            known = stored.join(tied.select("movie_id"), "movie_id", "left_semi")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in VERSION_COLUMNS]
+            new = new.unionByName(latest_versions(known.unionByName(tied)).alias("new").join(known.alias("old"), same, "left_anti"))
     append_changes(new, store, "movie_id")
     return read_merged(spark, store, "movie_id").select(*VERSION_COLUMNS)
 
@@ -110,15 +130,18 @@ def refresh_index(spark: SparkSession, store: str, delivery: DataFrame) -> DataF
     is caught up by the next.
     """
     versions, links, index = f"{store}/versions", f"{store}/links", f"{store}/person_movies"
-    current = upsert_versions(spark, versions, delivery)
+    upsert_versions(spark, versions, delivery)
     number = complete_versions(spark, versions)[-1]
 
+    def included(target: str) -> int:
+        return max(complete_versions(spark, target), default=0)
+
     def changed_movies(source: str, target: str) -> DataFrame:
-        done = complete_versions(spark, target)
-        return cut_lineage(read_appended(spark, source, after=done[-1] if done else 0).select("movie_id").distinct())
+        return cut_lineage(read_appended(spark, source, after=included(target)).select("movie_id").distinct())
 
     movies = changed_movies(versions, links)
-    append_changes(cut_lineage(_movie_links(current.join(movies, "movie_id", "left_semi"))), links, "movie_id", changed=movies, number=number)
+    changed = read_changes(spark, versions, "movie_id", after=included(links))
+    append_changes(cut_lineage(_movie_links(changed)), links, "movie_id", changed=movies, number=number)
     ever = read_appended(spark, links).join(changed_movies(links, index), "movie_id", "left_semi")
     people = cut_lineage(ever.where("person_id is not null").select("person_id").distinct())
     rows = C.person_movies_from_edges(read_merged(spark, links, "movie_id").join(people, "person_id", "left_semi"))

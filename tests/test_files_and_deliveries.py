@@ -244,3 +244,15 @@ def test_load_partner_files(spark, tables_dir, tmp_path):
     want = Counter(r for f in brute.load(tables_dir, "partner_files") for r in partner_records(f))
     got = files.load_partner_files(spark, tables_dir, str(tmp_path))
     assert want and Counter(tuple(r) for r in got.collect()) == want
+
+
+def test_a_table_of_one_version_is_read_without_shuffling_it(spark, tmp_path):
+    store = f"{tmp_path}/versions"
+    rows = [("m1", "a", "b", 1), ("m2", "c", "d", 1), ("m2", "e", "f", 2), (None, "g", "h", 1)]
+    columns = "movie_id string, cast string, crew string, version_at int"
+    current = deliveries.upsert_versions(spark, store, spark.createDataFrame(rows, columns))
+    assert "Exchange" not in current._jdf.queryExecution().toString()
+    assert sorted(map(tuple, current.collect())) == [("m1", "a", "b", 1), ("m2", "e", "f", 2)]
+    later = spark.createDataFrame([("m1", "a", "c", 1), ("m2", "z", "z", 1), ("m3", "i", "j", 0)], columns)
+    current = deliveries.upsert_versions(spark, store, later)
+    assert sorted(map(tuple, current.collect())) == [("m1", "a", "c", 1), ("m2", "e", "f", 2), ("m3", "i", "j", 0)]
