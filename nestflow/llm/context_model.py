@@ -1,18 +1,16 @@
 """Code length of documents under prediction by partial matching (PPM).
 
 A token is predicted from the longest context that knows it; each context that does not costs an
-escape.  The contexts of a token, longest first:
-
-* the three words before it, as they occurred earlier in the same document (adaptive);
-* the beginning of a word, which knows every whole word of the training documents;
-* a trie of byte contexts inside the word, trained on the distinct training words, which spells
-  words never seen.  Symbols known to a longer byte context are excluded from the shorter ones.
+escape.  The three words before it come first, as they occurred earlier in the same document (adaptive).
+Every other word, known or new, is predicted byte by byte by a trie of byte contexts inside the word,
+trained on all words as often as they occur.  Symbols known to a longer byte context are excluded from
+the shorter ones.  That prediction is blended with the frequency of the whole word in training.
 
 What a word costs without its document is the same everywhere.  So training and spelling work on
 the distinct words of the corpus, and a document adds up the costs of its words.  Words that make up
 one in ``COMMON`` tokens or more are at most ``COMMON`` words whatever the corpus, and are sent to
 every task; all others meet their costs in a join.  Byte sequences are all kept: the short ones, which
-are few in any text, are sent to every task, and the symbols of new words are dealt to the long ones.
+are few in any text, are sent to every task, and the symbols of all words are dealt to the long ones.
 """
 
 from __future__ import annotations
@@ -89,7 +87,7 @@ def symbol_windows(symbols: np.ndarray, place: np.ndarray, before: int = ORDER)
 
 
 def count_sequences(words: DataFrame, lengths: range) -> DataFrame:
-    """``key, n`` of the byte sequences in all distinct training words; a key can have several rows to add up."""
+    """``key, n`` of the byte sequences in all training words, as often as they occur; a key can have several rows to add up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -99,17 +97,18 @@ def count_sequences(words: DataFrame, lengths: range) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
 
         for batch in batches:
-            symbols, _, place = word_symbols(batch["word"].to_pylist())
+            symbols, owner, place = word_symbols(batch["word"].to_pylist())
+            times = batch["n"].to_numpy()[owner]
             for length in lengths:
                 usable = place >= max(length - 1, 1)
-                found.append(summed(symbol_windows(symbols, place, length - 1)[usable]))
+                found.append(summed(symbol_windows(symbols, place, length - 1)[usable], times[usable]))
             if sum(len(keys) for keys, _ in found) > 4_000_000:
                 yield result()
                 found = []
         if found:
             yield result()
 
-    return words.where("n > 0").select("word").mapInArrow(count, "key bigint, n bigint")
+    return words.where("n > 0").select("word", "n").mapInArrow(count, "key bigint, n bigint")
 
 
 def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +188,7 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spell_words(words: DataFrame) -> DataFrame:
-    """``word, score``: the log10 probability of each word that training has not seen, from all sequences that it has.
+    """``word, n, score``: the log10 probability of each word, known or new, from all byte sequences of training.
 
     What a symbol costs depends on sequences that end like its context.  So both are dealt by the
     ``SHORT`` bytes before their last one, and a task holds the sequences of a few such endings at a time.
@@ -204,7 +203,8 @@ def spell_words(words: DataFrame) -> DataFrame:
             symbols, owner, place = word_symbols(batch["word"].to_pylist())
             near = place < SHORT
             scores = short.value.symbol_scores(symbols[near], place[near])
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(np.bincount(owner[near], scores, len(batch)))], ["word", "score"])
+            sums = pa.array(np.bincount(owner[near], scores, len(batch)))
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], sums], ["word", "n", "score"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,12 +237,13 @@ def spell_words(words: DataFrame) -> DataFrame:
         if held:
             yield answer(pa.Table.from_batches(held))
 
-    new = words.where("n = 0").select("word")
-    asked = new.mapInArrow(ask, "key bigint, word binary").select("key", F.lit(0).cast("long").alias("n"), "word")
+    asked = words.select("word").mapInArrow(ask, "key bigint, word binary").select("key", F.lit(0).cast("long").alias("n"), "word")
     both = count_sequences(words, lengths[1]).select("key", "n", F.lit(None).cast("binary").alias("word")).unionAll(asked)
     both = both.withColumn("ending", F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1)))
     rest = both.repartition("ending").sortWithinPartitions("ending").mapInArrow(go_on, "word binary, score double")
-    return new.mapInArrow(begin, "word binary, score double").unionAll(rest).groupBy("word").agg(F.sum("score").alias("score"))
+    begun = words.select("word", "n").mapInArrow(begin, "word binary, n bigint, score double")
+    both = begun.unionAll(rest.select("word", F.lit(0).cast("long"), "score"))
+    return both.groupBy("word").agg(F.sum("n").alias("n"), F.sum("score").alias("score"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -257,10 +258,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     count_words(docs).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     tokens, known = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    escape = float(np.log10(known / (tokens + known))) if known else 0.0
-    seen = words.where("n > 0").select("word", "n", F.log10(F.col("n") / (tokens + known)).alias("score"))
-    spelled = spell_words(words).select("word", F.lit(0).cast("long").alias("n"), F.col("score") + escape)
-    seen.unionAll(spelled).write.parquet(f"{folder}/scored")
+    # The two predictions of a word, by its bytes and as a whole, count half each.
+    whole = F.col("n") / F.lit(tokens + known)
+    blended = F.when(F.col("n") > 0, F.log10(F.pow(F.lit(10.0), "score") + whole)).otherwise(F.col("score")) - float(np.log10(2))
+    spell_words(words).withColumn("score", blended).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     frequent = scored.where((F.col("n") > 0) & (F.col("n") >= tokens / COMMON)).toArrow()
     common = spark.sparkContext.broadcast({

@@ -121,17 +121,23 @@ def test_new_words_are_spelled_from_every_sequence_seen(spark, monkeypatch):
     train = sorted({bytes(w) for w in random.integers(97, 123, (260_000, 8), np.uint8)}) + [context_model.END]
     new = [train[5][:6] + b"q", train[9] + b"s", b"\xc3\xa9t\xc3\xa9", b"a"]
     texts = [b" ".join(train[i:-1:50]).decode() for i in range(50)]
-    rows = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i, w.decode(), False) for i, w in enumerate(new)]
-    symbols, _, place = context_model.word_symbols(train)
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i, w.decode(), False) for i, w in enumerate(new)] + [(200, train[5].decode(), False)]
+    symbols, _, place = context_model.word_symbols(train + [context_model.END] * (len(texts) - 1))
     grams = [np.unique(context_model.byte_sequences(symbols, o + 1)[place >= max(o, 1)], return_counts=True) for o in range(context_model.ORDER + 1)]
     trie = context_model.ContextTrie([keys for keys, _ in grams], [n.astype(float) for _, n in grams])
     known, tokens = len(train), len(train) - 1 + len(texts)
+
+    def spelled(word):
+        symbols, _, place = context_model.word_symbols([word])
+        return trie.symbol_scores(symbols, place).sum()
+
     docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
     got = {r.doc_id: r.score for r in context_model.score_documents(docs).where("doc_id >= 100").collect()}
     for i, word in enumerate(new):
-        symbols, _, place = context_model.word_symbols([word])
-        want = trie.symbol_scores(symbols, place).sum() + np.log10(known / (tokens + known)) + np.log10(len(texts) / (tokens + known))
+        want = spelled(word) - np.log10(2) + np.log10((10 ** spelled(context_model.END) + len(texts) / (tokens + known)) / 2)
         assert got[100 + i] == pytest.approx(want)
+    old = 10 ** spelled(train[5]) + 1 / (tokens + known)
+    assert got[200] == pytest.approx(np.log10(old / 2) + want - spelled(new[-1]) + np.log10(2))  # known words are spelled too
 
 
 def test_next_symbol_probabilities_sum_to_one():
