@@ -125,13 +125,16 @@ def suggest_people(edges: DataFrame, k: int = 10) -> DataFrame:
     ``edges`` are distinct credit edges with an id.  A beginning that half of all names share is cut to its best
     ``k`` in every task before the shuffle, so no task receives all of its people.
     """
-    people = C.person_names_from_edges(edges).join(C.movie_counts(edges, "person_id"), "person_id")
-    spellings = edges.where("person_name is not null").select("person_id", "person_name").distinct()
+    # The edges are distinct already, so the movies of a spelling are counted within each task first.
+    spelled = cut_lineage(edges.groupBy("person_id", "person_name").agg(F.count("movie_id").alias("movies")))
+    names = spelled.groupBy("person_id").agg(F.max_by("person_name", F.struct("movies", "person_name")).alias("person_name"))
+    people = names.join(C.movie_counts(edges, "person_id"), "person_id")
+    spellings = spelled.where("person_name is not null")
     keys = spellings.select("person_id", name_key("person_name").alias("key")).groupBy("person_id").agg(
         F.array_remove(F.collect_set("key"), "").alias("keys")
     )
-    spelled = people.join(keys, "person_id").select("*", F.posexplode("keys").alias("no", "key"))
-    begun = spelled.select("*", F.explode(F.sequence(F.lit(1), F.length("key"))).alias("n")).withColumn("typed", F.expr("left(key, n)"))
+    keyed = people.join(keys, "person_id").select("*", F.posexplode("keys").alias("no", "key"))
+    begun = keyed.select("*", F.explode(F.sequence(F.lit(1), F.length("key"))).alias("n")).withColumn("typed", F.expr("left(key, n)"))
     # A beginning shared by several spellings of one person counts with the first of them.
     repeated = F.exists(F.slice("keys", F.lit(1), F.col("no")), lambda key: key.startswith(F.col("typed")))
     found = begun.where(~F.col("typed").endswith(" ") & ~repeated).select("typed", "person_id", "person_name", "movies")
