@@ -19,14 +19,16 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.llm.tables import in_fold, read_corpus
-from nestflow.llm.words import WordHashes, raw_texts, shingle_hashes
+from nestflow.llm.words import MIX, raw_texts, shingle_hashes
 from nestflow.session import scratch_path
 
 ORDER = 5
@@ -35,6 +37,9 @@ SHORT = 3
 #: Rows of long sequences that a task looks at together.
 CHUNK = 1_000_000
 COMMON = 100_000
+#: Bytes of text whose words are looked up together.
+TEXT_BYTES = 8 << 20
+FOUND = ["word", "uses", "doc"]
 #: The token after the last word; white space cannot be part of a word.
 END = b"\n"
 
@@ -188,7 +193,7 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spell_words(words: DataFrame) -> DataFrame:
-    """``word, n, score``: the log10 probability of each word, known or new, from all byte sequences of training.
+    """``word, n, score`` of ``word_id, word, n``: the log10 probability of each word, known or new, from all byte sequences of training.
 
     What a symbol costs depends on sequences that end like its context.  So both are dealt by the
     ``SHORT`` bytes before their last one, and a task holds the sequences of a few such endings at a time.
@@ -204,22 +209,22 @@ def spell_words(words: DataFrame) -> DataFrame:
             near = place < SHORT
             scores = short.value.symbol_scores(symbols[near], place[near])
             sums = pa.array(np.bincount(owner[near], scores, len(batch)))
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], sums], ["word", "n", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, sums], [*batch.schema.names, "score"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             symbols, owner, place = word_symbols(batch["word"].to_pylist())
             far = place >= SHORT
             keys = symbol_windows(symbols, place)[far].astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), batch["word"].take(pa.array(owner[far]))], ["key", "word"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(batch["word_id"].to_numpy()[owner[far]])], ["key", "word_id"])
 
     def answer(rows: pa.Table) -> pa.RecordBatch:
         key, n = rows["key"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
         asked, scores = n == 0, np.zeros(0)
         if asked.any():
             scores = short.value.with_sequences(key[~asked], n[~asked], lengths[1]).window_scores(key[asked])
-        asking = rows["word"].filter(pa.array(asked)).combine_chunks()
-        return pa.RecordBatch.from_arrays([asking, pa.array(scores)], ["word", "score"])
+        asking = rows["word_id"].filter(pa.array(asked)).combine_chunks()
+        return pa.RecordBatch.from_arrays([asking, pa.array(scores)], ["word_id", "score"])
 
     def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, enough = [], 0, CHUNK
@@ -237,13 +242,13 @@ def spell_words(words: DataFrame) -> DataFrame:
         if held:
             yield answer(pa.Table.from_batches(held))
 
-    asked = words.select("word").mapInArrow(ask, "key bigint, word binary").select("key", F.lit(0).cast("long").alias("n"), "word")
-    both = count_sequences(words, lengths[1]).select("key", "n", F.lit(None).cast("binary").alias("word")).unionAll(asked)
+    asked = words.select("word_id", "word").mapInArrow(ask, "key bigint, word_id bigint").select("key", F.lit(0).cast("long").alias("n"), "word_id")
+    both = count_sequences(words, lengths[1]).select("key", "n", F.lit(None).cast("long").alias("word_id")).unionAll(asked)
     both = both.withColumn("ending", F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1)))
-    rest = both.repartition("ending").sortWithinPartitions("ending").mapInArrow(go_on, "word binary, score double")
-    begun = words.select("word", "n").mapInArrow(begin, "word binary, n bigint, score double")
-    both = begun.unionAll(rest.select("word", F.lit(0).cast("long"), "score"))
-    return both.groupBy("word").agg(F.sum("n").alias("n"), F.sum("score").alias("score"))
+    rest = both.repartition("ending").sortWithinPartitions("ending").mapInArrow(go_on, "word_id bigint, score double")
+    rest = rest.groupBy("word_id").agg(F.sum("score").alias("rest"))
+    begun = words.select("word_id", "word", "n").mapInArrow(begin, "word_id bigint, word binary, n bigint, score double")
+    return begun.join(rest, "word_id", "left").select("word", "n", (F.col("score") + F.coalesce("rest", F.lit(0))).alias("score"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -255,7 +260,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "word-scores")
-    count_words(docs).write.parquet(f"{folder}/words")
+    count_words(docs).withColumn("word_id", F.monotonically_increasing_id()).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     tokens, known = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     # The two predictions of a word, by its bytes and as a whole, count half each.
@@ -268,83 +273,112 @@ def score_documents(docs: DataFrame) -> DataFrame:
         w: i for i, w in enumerate(frequent["word"].to_pylist())
     }), spark.sparkContext.broadcast(np.stack([np.log10(frequent["n"].to_numpy() + 1.0), frequent["score"].to_numpy()], 1))
 
-    summary = "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, others array<struct<word: binary, times: int, priced: int>>"
-    others = (
-        docs.select("doc_id", "text").mapInArrow(partial(_common_words, *common), summary)
-        # Rows are told apart by their number, as ids may be missing or repeated.
-        .withColumn("row", F.monotonically_increasing_id())
-        .select("row", "doc_id", "n_tokens", "n_known", "base", "score", F.posexplode_outer("others").alias("i", "other"))
-        .withColumn("doc_id", F.when(F.coalesce("i", F.lit(0)) == 0, F.col("doc_id")))
-        # A document without other words gets a key of its own, which no word can equal.
-        .withColumn("word", F.coalesce("other.word", F.concat(F.lit(" "), F.col("row").cast("string")).cast("binary")))
-    )
-    first, times = F.coalesce("i", F.lit(0)) == 0, F.col("other.times")
-    priced = others.join(scored.select("word", "n", F.col("score").alias("word_score")), "word", "left")
-    part = lambda own, rest: F.sum(F.when(first, F.col(own)).otherwise(0) + F.coalesce(rest, F.lit(0)))
-    return priced.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.max("n_tokens").alias("n_tokens"),
-        part("n_known", F.when(F.col("n") > 0, times)).alias("n_known"),
+    # A document has one row with sums, under a key of its own that no word can equal.  Other words have one for many documents.
+    rows = "word binary, uses array<struct<row: bigint, times: bigint, priced: bigint>>, doc struct<doc_id: bigint, n_tokens: bigint, n_known: bigint, base: double, score: double>"
+    # Documents are told apart by the number of their row, as ids may be missing or repeated.
+    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(partial(_common_words, *common), rows)
+    costs = scored.select("word", (F.col("n") > 0).alias("known"), F.log10(F.col("n") + 1).alias("word_base"), F.col("score").alias("word_score"))
+    part = lambda own, rest: F.sum(own) + F.coalesce(F.sum(rest), F.lit(0))
+    used = found.join(costs, "word", "left").select("doc", "known", "word_base", "word_score", F.inline("uses"))
+    return used.groupBy("row").agg(
+        F.max("doc.doc_id").alias("doc_id"),
+        F.max("doc.n_tokens").alias("n_tokens"),
+        part("doc.n_known", F.when(F.col("known"), F.col("times"))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (part("base", times * F.log10(F.col("n") + 1)) - F.max("n_tokens") * float(np.log10(tokens + known + 1))).alias("base_score"),
-        part("score", F.col("other.priced") * F.col("word_score")).alias("score"),
+        (part("doc.base", F.col("times") * F.col("word_base")) - F.max("doc.n_tokens") * float(np.log10(tokens + known + 1))).alias("base_score"),
+        part("doc.score", F.col("priced") * F.col("word_score")).alias("score"),
     ).drop("row")
 
 
-def repeated_context(hashes: np.ndarray) -> tuple[np.ndarray, float]:
-    """Which tokens the three words before them predict from earlier in the document, and the log10 cost.
+class WordNumbers(dict):
+    """Word -> number, in order of appearance after the common words, which keep theirs."""
 
-    The cost covers those tokens and the escapes of tokens that followed such a context for the first time.
+    def __init__(self, common: dict[bytes, int]):
+        super().__init__(common)
+        self.words = list(common)
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self.words)
+        self.words.append(word)
+        return number
+
+
+def repeated_context(numbers: np.ndarray, owner: np.ndarray, docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens the three words before them predict from earlier in their document, and the log10 cost per document.
+
+    ``numbers`` stand for the tokens of ``docs`` documents, one after another, and ``owner`` for the document of each.
+    The cost covers predicted tokens and the escapes of tokens that followed such a context for the first time.
     """
-    told, cost = np.zeros(len(hashes), bool), 0.0
-    if len(hashes) < 5:
-        return told, cost
-    contexts = shingle_hashes(hashes[:-1])
+    told, cost = np.zeros(len(numbers), bool), np.zeros(docs)
+    hashes = (numbers.astype(np.uint64) + np.uint64(1)) * MIX[3]
+    hashes = (hashes ^ hashes >> np.uint64(32)) * MIX[1]
+    hashes ^= hashes >> np.uint64(29)
+    inside = np.flatnonzero(owner[:-3] == owner[3:])
+    contexts = (shingle_hashes(hashes[:-1]) + owner[3:].astype(np.uint64) * MIX[4])[inside] if len(inside) else np.zeros(0, np.uint64)
     order = np.argsort(contexts, kind="stable")
     same = contexts[order[1:]] == contexts[order[:-1]]
     if not same.any():
         return told, cost
     order = order[np.r_[same, False] | np.r_[False, same]]  # only contexts found twice or more
     place = np.arange(len(order))
-    context, token = contexts[order], hashes[order + 3]
+    context, after = contexts[order], inside[order] + 3
 
     def first_place(new: np.ndarray) -> np.ndarray:
         return np.maximum.accumulate(np.where(new, place, 0))
 
     start = first_place(np.r_[True, context[1:] != context[:-1]])
-    pairs = context * np.uint64(0x9E3779B97F4A7C15) + token
+    pairs = context * MIX[0] + hashes[after]
     by_pair = np.argsort(pairs, kind="stable")
     seen = np.empty(len(order), np.int64)
     seen[by_pair] = place - first_place(np.r_[True, pairs[by_pair][1:] != pairs[by_pair][:-1]])
     before = place - start
     new = np.cumsum(seen == 0) - (seen == 0)
     distinct = new - new[start]
-    share = np.where(seen > 0, seen, distinct)[before > 0] / (before + distinct)[before > 0]
-    told[order[seen > 0] + 3] = True
-    return told, float(np.log10(share).sum())
+    later = before > 0
+    share = np.where(seen > 0, seen, distinct)[later] / (before + distinct)[later]
+    told[after[seen > 0]] = True
+    return told, np.bincount(owner[after[later]], np.log10(share), docs)
+
+
+def word_uses(starts: np.ndarray, *columns: np.ndarray) -> pa.ListArray:
+    """Lists of ``row, times, priced``, each from one of the ``starts`` to the next."""
+    uses = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "times", "priced"])
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), uses)
 
 
 def _common_words(places, values, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums over the common words of each document, and its other words with their counts."""
-    place, value, hashes = places.value, values.value, WordHashes()
+    value, numbers = values.value, WordNumbers(places.value)
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            part, rows = batch.slice(start, 500), []
-            for text in raw_texts(part["text"]):
-                words = text.lower().split() + [END]
-                at = np.array([place.get(w, -1) for w in words])
-                told, cost = repeated_context(hashes.array(words))
-                common = at >= 0
-                base, score = value[at[common], 0].sum(), value[at[common & ~told], 1].sum() + cost
-                rare = np.flatnonzero(~common).tolist()
-                times = Counter(words[i] for i in rare)
-                priced = Counter(words[i] for i in rare if not told[i])
-                rows.append((len(words), int(common.sum()), base, score, [{"word": w, "times": n, "priced": priced[w]} for w, n in times.items()]))
-            n_tokens, n_known, base, score, others = zip(*rows)
-            yield pa.RecordBatch.from_arrays([
-                part["doc_id"], pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()), pa.array(score, pa.float64()),
-                pa.array(others, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32()), ("priced", pa.int32())]))),
-            ], ["doc_id", "n_tokens", "n_known", "base", "score", "others"])
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+            if len(numbers) > len(value) + 500_000:
+                numbers = WordNumbers(places.value)
+            part, docs = batch.slice(start, stop - start), stop - start
+            texts = [text.lower().split() + [END] for text in raw_texts(part["text"])]
+            lengths = np.fromiter(map(len, texts), np.int64, docs)
+            token = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, lengths.sum())
+            owner = np.repeat(np.arange(docs), lengths)
+            told, cost = repeated_context(token, owner, docs)
+            common = token < len(value)
+            priced = common & ~told
+            sums = {
+                "doc_id": part["doc_id"], "n_tokens": lengths, "n_known": np.bincount(owner[common], minlength=docs),
+                "base": np.bincount(owner[common], value[token[common], 0], docs),
+                "score": np.bincount(owner[priced], value[token[priced], 1], docs) + cost,
+            }
+            doc = pa.StructArray.from_arrays([pa.array(v) for v in sums.values()], list(sums))
+            row = part["row"].to_numpy()
+            own = pa.array([b" %d" % r for r in row.tolist()])
+            yield pa.RecordBatch.from_arrays([own, word_uses(np.arange(docs + 1), row, np.zeros(docs, int), np.zeros(docs, int)), doc], FOUND)
+
+            pairs, where = np.unique(token[~common] * docs + owner[~common], return_inverse=True)
+            times, priced = np.bincount(where, minlength=len(pairs)), np.bincount(where[~told[~common]], minlength=len(pairs))
+            others, first = np.unique(pairs // docs, return_index=True)
+            words = pa.array([numbers.words[i] for i in others.tolist()], pa.binary())
+            uses = word_uses(np.append(first, len(pairs)), row[pairs % docs], times, priced)
+            yield pa.RecordBatch.from_arrays([words, uses, pa.nulls(len(words), doc.type)], FOUND)
 
 
 def score_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
